@@ -120,7 +120,8 @@ def snapshot_changes(alias_lines: DataFrame) -> DataFrame:
     # Pair every copy with the one before it; the list of copies is short.
     pairs = copies.withColumn("_times", times).select(
         F.col("taken_at"),
-        F.element_at(F.filter("_times", lambda t: t < F.col("taken_at")), -1).alias("prev_at"))
+        F.try_element_at(F.filter("_times", lambda t: t < F.col("taken_at")), F.lit(-1))
+        .alias("prev_at"))
     pairs = pairs.where(F.col("prev_at").isNotNull())
     new = maps.join(pairs, "taken_at").select("taken_at", "prev_at", "alias",
                                               F.col("canonical").alias("new_canonical"))

@@ -44,8 +44,9 @@ def aliases_as_of(authors: DataFrame, alias_lines: DataFrame, duration: int = DA
     """
     copies = alias_lines.agg(F.array_sort(F.collect_set("taken_at"))).scalar()
     end = F.col("window_start") + F.expr(f"INTERVAL {duration} SECONDS")
-    with_copy = authors.withColumn("_copies", copies).withColumn(
-        "copy_at", F.element_at(F.filter("_copies", lambda t: t <= end), -1)).drop("_copies")
+    last_copy = F.try_element_at(F.filter("_copies", lambda t: t <= end), F.lit(-1))
+    with_copy = (authors.withColumn("_copies", copies)
+                 .withColumn("copy_at", last_copy).drop("_copies"))
     dictionaries = latest_aliases(alias_scan(alias_lines), by=["taken_at"]) \
         .withColumnRenamed("taken_at", "copy_at")
     return with_copy, dictionaries
@@ -112,7 +113,7 @@ def daily_report(a: Activity) -> DataFrame:
 def silent_windows(a: Activity) -> DataFrame:
     """Windows strictly between the first and last report window that are silent."""
     w = a.windows
-    span = F.sequence(F.element_at(w, 1), F.element_at(w, -1),
+    span = F.sequence(F.try_element_at(w, F.lit(1)), F.try_element_at(w, F.lit(-1)),
                       F.expr(f"INTERVAL {a.duration} SECONDS"))
     all_days = a.names.sparkSession.range(1).select(
         F.explode(F.when(F.size(w) > 0, span)).alias("window_start"))
