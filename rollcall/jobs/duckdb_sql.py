@@ -103,21 +103,38 @@ aliases AS (
 ),
 seed AS (
   SELECT DISTINCT line AS name FROM roster_lines WHERE {_trim('line')} <> ''
+),
+copy_maps AS (
+  SELECT taken_at AT TIME ZONE 'UTC' AS copy_at, alias, arg_max(canonical, line_no) AS canonical
+  FROM alias_all WHERE valid GROUP BY ALL
 )"""
 
 
 def _activity_ctes(day: str = _DAY.format(ts="ts"), step: str = "INTERVAL 1 DAY",
-                   p: str = "") -> str:
-    return f"""
-{p}window_authors AS (
-  SELECT DISTINCT {day} AS window_start, author FROM {p}sightings WHERE ts IS NOT NULL
-),
-{p}window_names AS (
+                   p: str = "", history: bool = False) -> str:
+    if history:
+        # Each window resolves with the alias copy in force when it closes.
+        names = f"""{p}window_names AS (
+  SELECT DISTINCT w.window_start,
+    CASE WHEN coalesce(m.canonical, w.author) <> '' THEN coalesce(m.canonical, w.author) END
+      AS name
+  FROM (SELECT w0.*, (SELECT max(c.taken_at AT TIME ZONE 'UTC') FROM alias_lines c
+                      WHERE c.taken_at AT TIME ZONE 'UTC' <= w0.window_start + {step}) AS copy_at
+        FROM {p}window_authors w0) w
+  LEFT JOIN copy_maps m ON m.copy_at = w.copy_at AND m.alias = w.author
+)"""
+    else:
+        names = f"""{p}window_names AS (
   SELECT DISTINCT w.window_start,
     CASE WHEN coalesce(a.canonical, w.author) <> '' THEN coalesce(a.canonical, w.author) END
       AS name
   FROM {p}window_authors w LEFT JOIN aliases a ON w.author = a.alias
+)"""
+    return f"""
+{p}window_authors AS (
+  SELECT DISTINCT {day} AS window_start, author FROM {p}sightings WHERE ts IS NOT NULL
 ),
+{names},
 {p}committers AS (SELECT window_start, name FROM {p}window_names WHERE name IS NOT NULL),
 {p}report_windows AS (SELECT DISTINCT window_start FROM {p}window_names),
 {p}roster AS (
@@ -387,6 +404,114 @@ SELECT coalesce(e.window_start, r.window_start) AS window_start, coalesce(e.name
 FROM absent e FULL JOIN arr_absent r ON e.window_start = r.window_start AND e.name = r.name
 WHERE e.name IS NULL OR r.name IS NULL"""
 
+_CLOSED = """,
+closed AS (
+  SELECT window_start FROM report_windows
+  WHERE window_start + INTERVAL 1 DAY <= (SELECT max(ts AT TIME ZONE 'UTC') FROM sightings
+                                          WHERE ts IS NOT NULL) - INTERVAL 4 DAY
+)
+"""
+
+_RUNS = """,
+idx AS (SELECT window_start, row_number() OVER (ORDER BY window_start) AS i FROM report_windows),
+absent_idx AS (SELECT a.name, idx.i FROM absent a JOIN idx USING (window_start)),
+runs AS (SELECT name, i - row_number() OVER (PARTITION BY name ORDER BY i) AS g, i
+         FROM absent_idx),
+run_len AS (SELECT name, g, count(*) AS len, max(i) AS last_i FROM runs GROUP BY name, g),
+streaks AS (
+  SELECT r.name,
+    coalesce((SELECT x.len FROM run_len x WHERE x.name = r.name
+              AND x.last_i = (SELECT max(i) FROM idx)), 0) AS current_streak,
+    coalesce((SELECT max(x.len) FROM run_len x WHERE x.name = r.name), 0) AS longest_streak,
+    (SELECT max(c.window_start) FROM committers c WHERE c.name = r.name) AS last_active_window
+  FROM roster r
+)
+"""
+
+ABSENCE_STREAKS = _BASE + _RUNS + """SELECT name, current_streak, longest_streak,
+  last_active_window FROM streaks"""
+
+GONE_QUIET = _BASE + _RUNS + """SELECT name, current_streak, last_active_window FROM streaks
+WHERE current_streak >= 7 AND name IN (SELECT name FROM committers)"""
+
+RETURNING_COMMITTERS = _BASE + _RUNS + """
+SELECT idx.window_start, c.name, x.len AS gap_windows
+FROM committers c JOIN idx USING (window_start)
+JOIN run_len x ON x.name = c.name AND x.last_i = idx.i - 1
+WHERE x.len >= 5"""
+
+NAME_VARIANT_GROUPS = _BASE + """,
+active_names AS (SELECT name, count(*) AS active_windows FROM committers GROUP BY name),
+folded AS (SELECT lower(nfc_normalize(name)) AS fold_key, name, active_windows
+           FROM active_names)
+SELECT fold_key, name, active_windows FROM folded
+WHERE fold_key IN (SELECT fold_key FROM folded GROUP BY fold_key HAVING count(*) >= 2)"""
+
+ALIAS_CHAINS = "WITH RECURSIVE " + ALIAS_CTES + """,
+walk AS (
+  SELECT alias AS start, canonical AS cur, [alias, canonical] AS path, 1 AS hops
+  FROM aliases WHERE alias <> canonical
+  UNION ALL
+  SELECT w.start, e.canonical, list_append(w.path, e.canonical), w.hops + 1
+  FROM walk w JOIN aliases e ON e.alias = w.cur AND e.alias <> e.canonical
+  WHERE NOT list_contains(w.path, e.canonical)
+),
+ends AS (SELECT start, arg_max(cur, hops) AS cur, max(hops) AS hops FROM walk GROUP BY start)
+SELECT a.alias,
+  CASE WHEN a.alias = a.canonical THEN a.alias
+       WHEN EXISTS (SELECT 1 FROM aliases e WHERE e.alias = n.cur AND e.alias <> e.canonical)
+       THEN NULL ELSE n.cur END AS final_name,
+  CAST(CASE WHEN a.alias = a.canonical THEN 0
+       WHEN EXISTS (SELECT 1 FROM aliases e WHERE e.alias = n.cur AND e.alias <> e.canonical)
+       THEN NULL ELSE n.hops END AS INTEGER) AS hops,
+  a.alias <> a.canonical AND EXISTS (SELECT 1 FROM aliases e
+                                     WHERE e.alias = n.cur AND e.alias <> e.canonical) AS cyclic
+FROM aliases a LEFT JOIN ends n ON n.start = a.alias"""
+
+_HISTORY = _with(FRAME_CTES, ALIAS_CTES, _activity_ctes(history=True))
+
+REPORT_WITH_ALIAS_HISTORY = _HISTORY + "SELECT window_start, label, body FROM report"
+
+STREAM_DAILY_AUTHORS = _BASE + _CLOSED + """SELECT DISTINCT window_start, author
+FROM window_authors WHERE author IS NOT NULL AND window_start IN (SELECT window_start FROM closed)"""
+
+STREAM_MONITOR = _BASE + _CLOSED + """SELECT r.label, a.name FROM absent a
+JOIN report r USING (window_start) WHERE window_start IN (SELECT window_start FROM closed)"""
+
+STREAM_RESUME = STREAM_MONITOR
+
+STREAM_ALIAS_REFRESH = _HISTORY + _CLOSED + """SELECT r.label, a.name FROM absent a
+JOIN report r USING (window_start) WHERE window_start IN (SELECT window_start FROM closed)"""
+
+STREAM_ROSTER = _BASE + _CLOSED + """SELECT name, NULL::TIMESTAMP AS first_window FROM seed
+UNION ALL
+SELECT name, min(window_start) FROM committers
+WHERE window_start IN (SELECT window_start FROM closed) AND name NOT IN (SELECT name FROM seed)
+GROUP BY name"""
+
+STREAM_NEW_COMMITTERS = _BASE + _CLOSED + """SELECT name, min(window_start) AS first_window
+FROM committers
+WHERE window_start IN (SELECT window_start FROM closed) AND name NOT IN (SELECT name FROM seed)
+GROUP BY name"""
+
+STREAM_WINDOW_COUNTS = _BASE + _CLOSED + """
+SELECT w.window_start,
+  (SELECT count(*) FROM committers c WHERE c.window_start = w.window_start) AS n_active,
+  (SELECT count(*) FROM roster r WHERE r.first_window = w.window_start) AS n_new,
+  (SELECT count(*) FROM roster r WHERE r.first_window IS NULL
+                                    OR r.first_window < w.window_start) AS n_roster,
+  (SELECT count(*) FROM absent a WHERE a.window_start = w.window_start) AS n_absent
+FROM closed w"""
+
+STREAM_FRAME_INGEST = """
+SELECT msg_id, ts, received_at, channel, raw FROM chat_frames
+QUALIFY row_number() OVER (PARTITION BY msg_id ORDER BY received_at, raw NULLS LAST) = 1"""
+
+STREAM_FRAME_QUALITY = FRAME_QUALITY_DAILY.replace(
+    """,
+  count(*) - (SELECT count(*) FROM firsts f
+              WHERE CAST(f.received_at AT TIME ZONE 'UTC' AS DATE) = flags.day) AS n_repeat""", "")
+
 #: Oracles keyed by job name.
 ORACLES = {
     "message_scan": MESSAGE_SCAN,
@@ -428,4 +553,19 @@ ORACLES = {
     "arrival_time_report": ARRIVAL_TIME_REPORT,
     "report_reconciliation": REPORT_RECONCILIATION,
     "alias_snapshot_changes": ALIAS_SNAPSHOT_CHANGES,
+    "absence_streaks": ABSENCE_STREAKS,
+    "gone_quiet": GONE_QUIET,
+    "returning_committers": RETURNING_COMMITTERS,
+    "name_variant_groups": NAME_VARIANT_GROUPS,
+    "alias_chains": ALIAS_CHAINS,
+    "report_with_alias_history": REPORT_WITH_ALIAS_HISTORY,
+    "stream_daily_authors": STREAM_DAILY_AUTHORS,
+    "stream_monitor": STREAM_MONITOR,
+    "stream_resume": STREAM_RESUME,
+    "stream_alias_refresh": STREAM_ALIAS_REFRESH,
+    "stream_roster": STREAM_ROSTER,
+    "stream_new_committers": STREAM_NEW_COMMITTERS,
+    "stream_window_counts": STREAM_WINDOW_COUNTS,
+    "stream_frame_ingest": STREAM_FRAME_INGEST,
+    "stream_frame_quality": STREAM_FRAME_QUALITY,
 }
