@@ -29,11 +29,13 @@ def parse(raw) -> Column:
     return F.try_parse_json(_col(raw))
 
 
-def decode_payload(raw, parsed) -> Column:
-    """Struct ``(malformed, reason, texts)`` for a payload and its parse.
+def payload_shape(raw, parsed) -> dict[str, Column]:
+    """Columns describing the top level of a payload, from its parse.
 
-    ``parsed`` must be :func:`parse` of ``raw`` computed in an earlier
-    projection, so the document is parsed once.
+    Returns ``valid`` (one complete JSON value), ``is_object``,
+    ``attachments`` (the top-level member as a VARIANT, null when absent)
+    and ``as_array`` (that member as an array of VARIANTs, null when it is
+    not an array).
     """
     raw, v = _col(raw), _col(parsed)
     body = F.btrim(raw, F.lit(JSON_WS))
@@ -45,21 +47,46 @@ def decode_payload(raw, parsed) -> Column:
               .when(first == '"', last == '"')
               .otherwise(F.lit(True)))
     valid = v.isNotNull() & closed
-    is_object = valid & (first == "{")
-    attachments = F.variant_get(v, "$.attachments", "variant")
-    as_array = F.try_variant_get(v, "$.attachments", "array<variant>")
+    return {
+        "valid": valid,
+        "is_object": valid & (first == "{"),
+        "attachments": F.variant_get(v, "$.attachments", "variant"),
+        "as_array": F.try_variant_get(v, "$.attachments", "array<variant>"),
+    }
+
+
+def failure_reason(valid, is_object, attachments, as_array) -> Column:
+    """Why a payload is malformed, or null when it is usable."""
+    valid, is_object = _col(valid), _col(is_object)
+    attachments, as_array = _col(attachments), _col(as_array)
     bad_attachments = (attachments.isNotNull() & ~F.is_variant_null(attachments)
                        & as_array.isNull())
-    reason = (F.when(~valid, F.lit(REASON_SYNTAX))
-              .when(~is_object, F.lit(REASON_NOT_OBJECT))
-              .when(bad_attachments, F.lit(REASON_ATTACHMENTS)))
-    malformed = reason.isNotNull()
+    return (F.when(~valid, F.lit(REASON_SYNTAX))
+            .when(~is_object, F.lit(REASON_NOT_OBJECT))
+            .when(bad_attachments, F.lit(REASON_ATTACHMENTS)))
+
 
+def attachment_texts(as_array) -> Column:
+    """The ``text`` of each attachment when it is a JSON string, else null."""
     def text_of(element: Column) -> Column:
         value = F.variant_get(element, "$.text", "variant")
         return F.when(F.schema_of_variant(value) == "STRING",
                       F.variant_get(value, "$", "string"))
 
-    texts = F.when(~malformed, F.transform(as_array, text_of))
+    return F.transform(_col(as_array), text_of)
+
+
+def decode_payload(raw, parsed) -> Column:
+    """Struct ``(malformed, reason, texts)`` for a payload and its parse.
+
+    Convenient for small inputs; :func:`rollcall.operators.extract.decoded_rows`
+    computes the same fields in separate projections so that each step runs
+    once per row.
+    """
+    shape = payload_shape(raw, parsed)
+    reason = failure_reason(shape["valid"], shape["is_object"], shape["attachments"],
+                            shape["as_array"])
+    malformed = reason.isNotNull()
+    texts = F.when(~malformed, attachment_texts(shape["as_array"]))
     return F.struct(malformed.alias("malformed"), reason.alias("reason"),
                     texts.alias("texts"))

@@ -76,7 +76,7 @@ def line_authors_all(text, words=MERGE_WORDS, delimiter: str = DELIMITER) -> Col
     """Authors of every kept line of a text, repeats included, empty ones dropped."""
     authors = F.transform(_kept_lines(text, words, delimiter),
                           lambda l: author_of(l, delimiter))
-    return F.filter(authors, lambda a: a != "")
+    return F.array_remove(authors, "")
 
 
 def clean_authors(text, words=MERGE_WORDS, delimiter: str = DELIMITER) -> Column:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.payload import decode_payload, parse
+from rollcall.functions.payload import (
+    attachment_texts, failure_reason, parse, payload_shape,
+)
 from rollcall.functions.text import (
     DELIMITER, MERGE_WORDS, author_of, clean_authors, is_merge, keyword_gate,
     line_authors_all, split_lines,
@@ -21,17 +23,22 @@ from rollcall.operators.frames import earliest_arrival
 def decoded_rows(rows: DataFrame) -> DataFrame:
     """Every row with ``gated`` and, for gated rows, ``malformed``, ``reason``, ``texts``.
 
-    Rows that fail the gate keep null decode columns.  The text is parsed
-    once, in its own projection.
+    Rows that fail the gate keep null decode columns.  Each step is its own
+    projection over the previous one's columns, so the text is parsed once
+    and every derived value is computed once per row.
     """
-    gated = keyword_gate("raw")
-    base = rows.select("*", gated.alias("gated"))
-    parsed = base.select("*", F.when(F.col("gated"), parse("raw")).alias("_v"))
-    decoded = parsed.select("*", F.when(F.col("gated"), decode_payload("raw", "_v")).alias("_d"))
-    return decoded.select(*[c for c in rows.columns], "gated",
-                          F.col("_d.malformed").alias("malformed"),
-                          F.col("_d.reason").alias("reason"),
-                          F.col("_d.texts").alias("texts"))
+    keep = list(rows.columns)
+    gated = rows.select("*", keyword_gate("raw").alias("gated"))
+    parsed = gated.select("*", F.when(F.col("gated"), parse("raw")).alias("_v"))
+    shape = payload_shape("raw", "_v")
+    shaped = parsed.select(*keep, "gated", *[c.alias(f"_{k}") for k, c in shape.items()])
+    reason = failure_reason("_valid", "_is_object", "_attachments", "_as_array")
+    with_reason = shaped.select(*keep, "gated", "_as_array",
+                                F.when(F.col("gated"), reason).alias("reason"))
+    malformed = F.when(F.col("gated"), F.col("reason").isNotNull())
+    texts = F.when(F.col("gated") & F.col("reason").isNull(), attachment_texts("_as_array"))
+    return with_reason.select(*keep, "gated", malformed.alias("malformed"), "reason",
+                              texts.alias("texts"))
 
 
 def _first_gated(rows: DataFrame, payload) -> DataFrame:

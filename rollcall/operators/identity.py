@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rollcall.functions.text import java_trim
 
@@ -177,7 +178,7 @@ def alias_chains(aliases: DataFrame, max_hops: int | None = None) -> DataFrame:
     return out.select("alias", "final_name", F.col("hops").cast("int").alias("hops"), "cyclic")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """NFC-normalize and lower-case names (full Unicode case mapping)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower())

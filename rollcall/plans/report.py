@@ -53,13 +53,19 @@ def aliases_as_of(authors: DataFrame, alias_lines: DataFrame, duration: int = DA
 
 
 def build_activity(inputs: Inputs, duration: int = DAY, offset: int = 0,
-                   time_col: str = "ts", alias_history: bool = False) -> Activity:
+                   time_col: str = "ts", alias_history: bool = False,
+                   materialize: bool = True) -> Activity:
     """Extraction, resolution and per-person activity for one window layout.
 
     ``time_col`` picks the event time (``ts``) or the arrival time
     (``received_at``; then every landed row counts on its own day).
     ``alias_history`` resolves each window with the alias copy then in force
     instead of the current file.
+
+    With ``materialize`` the compact ``(window_start, name)`` table is
+    checkpointed (to ``spark.checkpoint.dir``) as soon as it is built: the
+    report windows, the per-person table and every output read it, so the
+    feed is scanned and decoded once however many outputs follow.
     """
     frames = inputs.frames
     if time_col == "ts":
@@ -72,6 +78,8 @@ def build_activity(inputs: Inputs, duration: int = DAY, offset: int = 0,
         names = act.window_names(with_copy, dictionaries, on=["copy_at"])
     else:
         names = act.window_names(authors, current_aliases(inputs.alias_lines))
+    if materialize:
+        names = names.checkpoint(eager=True)
     seed = seed_names(inputs.roster_lines)
     folks = act.people(names, seed)
     return Activity(names, seed, folks, act.report_windows(names), duration, offset)

@@ -24,8 +24,24 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan yields fewer splits than cores.
+
+    Parquet splits at row-group boundaries, so a large file written as one
+    row group is read by one task.  Every plan over the frames shuffles on
+    ``msg_id`` anyway; partitioning on it up front lets the per-row decoding
+    run on all cores and the later ``msg_id`` shuffle reuse this one.  A
+    well-split table (the normal case on a cluster) is left untouched.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want, key)
+    return df
+
+
 def read_chat_frames(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(CHAT_FRAMES_SCHEMA).parquet(table_path(root, "chat_frames"))
+    frames = spark.read.schema(CHAT_FRAMES_SCHEMA).parquet(table_path(root, "chat_frames"))
+    return spread(frames, "msg_id")
 
 
 def read_alias_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -28,12 +28,25 @@ def stream_path(path: str) -> str:
 
 
 def read_frame_stream(spark: SparkSession, path: str,
-                      files_per_trigger: int | None = None) -> DataFrame:
-    """Landed frames as a stream, with the fixed schema, oldest files first."""
+                      files_per_trigger: int | None = None,
+                      partitions: int | None = None) -> DataFrame:
+    """Landed frames as a stream, with the fixed schema, oldest files first.
+
+    ``partitions`` hash-partitions every micro-batch on ``msg_id`` before
+    decoding; useful when a micro-batch is a single unsplittable file.  By
+    default a path naming one file gets one partition per core and a folder
+    of files is left as the source splits it.
+    """
     reader = spark.readStream.schema(CHAT_FRAMES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(stream_path(path))
+    target = stream_path(path)
+    frames = reader.parquet(target)
+    if partitions is None and target != path:
+        partitions = spark.sparkContext.defaultParallelism
+    if partitions:
+        frames = frames.repartition(partitions, "msg_id")
+    return frames
 
 
 def stream_sightings(frames: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
