@@ -39,9 +39,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df
 
 
-def read_chat_frames(spark: SparkSession, root: str) -> DataFrame:
+def read_chat_frames(spark: SparkSession, root: str, balance: bool = True) -> DataFrame:
+    """The landed frames.  ``balance`` applies :func:`spread`; turn it off to
+    keep the stored row order within each split."""
     frames = spark.read.schema(CHAT_FRAMES_SCHEMA).parquet(table_path(root, "chat_frames"))
-    return spread(frames, "msg_id")
+    return spread(frames, "msg_id") if balance else frames
 
 
 def read_alias_lines(spark: SparkSession, root: str) -> DataFrame:
