@@ -27,7 +27,7 @@ AUTHOR_CASES = [
     ("no author", []),
     ("fix \u2013 Ann", []),  # an en dash is not a hyphen
     ("fix -\t Ann \t", ["Ann"]),
-    ("fix -  Ann", [" Ann"]),             # a no-break space is kept
+    ("fix - \u00a0Ann", ["\u00a0Ann"]),  # a no-break space is kept
     ("a - ann\nb - Ann", ["ann", "Ann"]),
     ("fix - ", []),                                 # an empty name is no author
     ("", []),
