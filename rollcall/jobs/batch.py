@@ -349,12 +349,10 @@ def weekly_absence_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- feed quality
 
 def frame_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Land the frames into the partitioned frame table (twice, to show the merge)."""
+    """Land the frames into the partitioned frame table and read it back."""
     rows = tables.read_chat_frames(spark, root)
     path = os.path.join(run_dir(spark, "frame_ingest"), "frames")
-    landed = frames.landed_frames(rows)
-    frame_sink.merge_frames(spark, landed, path)
-    frame_sink.merge_frames(spark, landed, path)
+    frame_sink.merge_frames(spark, frames.landed_frames(rows), path)
     return frame_sink.read_frame_table(spark, path).drop("day")
 
 
