@@ -45,7 +45,7 @@ def _first_gated(rows: DataFrame, payload) -> DataFrame:
     """Earliest arrival per ``msg_id`` carrying ``payload`` columns, gated only."""
     keyed = rows.select("msg_id", "received_at", "ts", "gated",
                         F.col("raw").isNull().alias("raw_null"), *payload)
-    return earliest_arrival(keyed, [F.col("raw_null").asc()]).where("gated")
+    return earliest_arrival(keyed, [F.col("raw_null")]).where("gated")
 
 
 def json_decode(rows: DataFrame) -> DataFrame:

@@ -10,23 +10,36 @@ shuffle carries the extracted values rather than whole raw texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import keyword_gate
 
 
-def earliest_arrival(rows: DataFrame, tie_breaks=()) -> DataFrame:
+def earliest_arrival(rows: DataFrame, tie_breaks=(), extra_aggs=None,
+                     payload=None) -> DataFrame:
     """Keep one row per ``msg_id``: the one with the smallest ``received_at``.
 
-    ``tie_breaks`` are extra sort columns for rows that arrived at the same
-    instant.  Such rows are copies, so the choice never changes a value; the
-    tie breaks only make it deterministic.  One hash shuffle on ``msg_id``.
+    ``tie_breaks`` are extra ordering columns for rows that arrived at the
+    same instant.  Such rows are copies, so the choice never changes a value;
+    the tie breaks only make it deterministic.  ``extra_aggs`` maps output
+    names to further aggregates over all rows of the ``msg_id`` (for example
+    a copy count).  ``payload`` names the columns taken from the earliest
+    row (default: all but ``msg_id``).
+
+    Written as an aggregation (``min_by``) rather than a window, so each
+    partition first reduces its own copies of a ``msg_id`` to one row before
+    the shuffle: a frame delivered millions of times costs one row per map
+    task, not one hot partition.
     """
-    order = [F.col("received_at").asc()] + list(tie_breaks)
-    w = Window.partitionBy("msg_id").orderBy(*order)
-    return (rows.withColumn("_arrival", F.row_number().over(w))
-            .where(F.col("_arrival") == 1).drop("_arrival"))
+    extra_aggs = extra_aggs or {}
+    others = list(payload) if payload is not None else [c for c in rows.columns if c != "msg_id"]
+    order = F.struct(F.col("received_at").alias("_at"),
+                     *[t.alias(f"_t{i}") for i, t in enumerate(tie_breaks)])
+    best = F.min_by(F.struct(*others), order).alias("_best")
+    aggs = [best] + [c.alias(n) for n, c in extra_aggs.items()]
+    return (rows.groupBy("msg_id").agg(*aggs)
+            .select("msg_id", *[F.col(f"_best.{c}").alias(c) for c in others], *extra_aggs))
 
 
 def landed_frames(rows: DataFrame) -> DataFrame:
@@ -36,10 +49,10 @@ def landed_frames(rows: DataFrame) -> DataFrame:
     smaller raw first, null raw last); ``n_copies`` counts every row of the
     ``msg_id``.
     """
-    w = Window.partitionBy("msg_id")
-    counted = rows.withColumn("n_copies", F.count(F.lit(1)).over(w))
-    return (earliest_arrival(counted, [F.col("raw").asc_nulls_last()])
-            .select("msg_id", "ts", "received_at", "channel", "raw", "n_copies"))
+    cols = rows.select("msg_id", "ts", "received_at", "channel", "raw")
+    first = earliest_arrival(cols, [F.col("raw").isNull(), F.col("raw")],
+                             {"n_copies": F.count(F.lit(1))})
+    return first.select("msg_id", "ts", "received_at", "channel", "raw", "n_copies")
 
 
 def commit_messages(rows: DataFrame) -> DataFrame:
@@ -53,7 +66,7 @@ def commit_messages(rows: DataFrame) -> DataFrame:
     keyed = rows.select("msg_id", "received_at", "ts", gated.alias("gated"),
                         F.when(gated, F.col("raw")).alias("raw"),
                         F.col("raw").isNull().alias("raw_null"))
-    first = earliest_arrival(keyed, [F.col("raw_null").asc(), F.col("raw").asc()])
+    first = earliest_arrival(keyed, [F.col("raw_null"), F.col("raw")])
     return first.where("gated").select("msg_id", "ts", "raw")
 
 

@@ -9,10 +9,11 @@ merges by ``msg_id`` instead of adding duplicates.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import utc_date
+from rollcall.operators.frames import earliest_arrival
 
 FRAME_TABLE_SCHEMA = ("msg_id BIGINT, ts TIMESTAMP, received_at TIMESTAMP, channel STRING, "
                       "raw STRING, n_copies BIGINT, day DATE")
@@ -45,12 +46,11 @@ def merge_frames(spark: SparkSession, frames: DataFrame, path: str) -> None:
         touched_ids = incoming.select("msg_id").distinct()
         old = stored.join(days, stored["day"].eqNullSafe(days["day"]), "left_semi") \
             .unionByName(stored.join(touched_ids, "msg_id", "left_semi")).distinct()
-        both = old.unionByName(incoming)
-        w = Window.partitionBy("msg_id").orderBy(F.col("received_at").asc(),
-                                                 F.col("raw").asc_nulls_last())
-        best = F.max("n_copies").over(Window.partitionBy("msg_id"))
-        merged = (both.withColumn("n_copies", best)
-                  .withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r"))
+        both = old.unionByName(incoming).select("msg_id", "ts", "received_at", "channel",
+                                                "raw", "n_copies", "day")
+        merged = earliest_arrival(both, [F.col("raw").isNull(), F.col("raw")],
+                                  {"n_copies": F.max("n_copies")},
+                                  payload=["ts", "received_at", "channel", "raw", "day"])
         merged = merged.checkpoint(eager=True)
     (merged.select("msg_id", "ts", "received_at", "channel", "raw", "n_copies", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -24,18 +24,19 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan yields fewer splits than cores.
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread ``df`` over the cores when its scan yields fewer splits.
 
     Parquet splits at row-group boundaries, so a large file written as one
-    row group is read by one task.  Every plan over the frames shuffles on
-    ``msg_id`` anyway; partitioning on it up front lets the per-row decoding
-    run on all cores and the later ``msg_id`` shuffle reuse this one.  A
-    well-split table (the normal case on a cluster) is left untouched.
+    row group is read by one task and its rows would be decoded on one core.
+    With ``key`` the rows are hash-partitioned on it, so a later aggregation
+    on the same key reuses this shuffle; without, they are spread
+    round-robin.  A well-split table, the normal case on a cluster, is left
+    untouched and every aggregation pre-aggregates before its shuffle.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:
-        return df.repartition(want, key)
+        return df.repartition(want, key) if key else df.repartition(want)
     return df
 
 

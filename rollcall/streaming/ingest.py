@@ -23,8 +23,8 @@ def land_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     Within the batch the earliest arrival of a ``msg_id`` wins; against the
     table, the row already landed wins.  Replaying a batch appends nothing.
     """
-    first = earliest_arrival(batch, [F.col("raw").asc_nulls_last()]).select(
-        "msg_id", "ts", "received_at", "channel", "raw")
+    cols = batch.select("msg_id", "ts", "received_at", "channel", "raw")
+    first = earliest_arrival(cols, [F.col("raw").isNull(), F.col("raw")])
     landed = read_frame_table(spark, path)
     if landed is not None:
         first = first.join(landed.select("msg_id"), "msg_id", "left_anti")

@@ -32,8 +32,8 @@ def read_frame_stream(spark: SparkSession, path: str,
                       partitions: int | None = None) -> DataFrame:
     """Landed frames as a stream, with the fixed schema, oldest files first.
 
-    ``partitions`` hash-partitions every micro-batch on ``msg_id`` before
-    decoding; useful when a micro-batch is a single unsplittable file.  By
+    ``partitions`` spreads every micro-batch round-robin before decoding;
+    useful when a micro-batch is a single unsplittable file.  By
     default a path naming one file gets one partition per core and a folder
     of files is left as the source splits it.
     """
@@ -45,7 +45,7 @@ def read_frame_stream(spark: SparkSession, path: str,
     if partitions is None and target != path:
         partitions = spark.sparkContext.defaultParallelism
     if partitions:
-        frames = frames.repartition(partitions, "msg_id")
+        frames = frames.repartition(partitions)
     return frames
 
 
