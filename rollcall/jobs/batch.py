@@ -270,7 +270,8 @@ def publish(spark: SparkSession, a: rep.Activity, out: str, start: str | None =
             end: str | None = None) -> DataFrame:
     """Write report texts (optionally for windows in ``[start, end)`` only), append
     newcomers of those windows to the roster table under ``out``, and return the
-    report rows read from a materialized copy.
+    report rows.  The per-person table is materialized once; every output
+    reads it.
     """
     folks = a.folks.checkpoint(eager=True)
     a = rep.Activity(a.names, a.seed, folks, a.windows, a.duration, a.offset)
@@ -282,7 +283,7 @@ def publish(spark: SparkSession, a: rep.Activity, out: str, start: str | None =
         in_range = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
         absent, windows = absent.where(in_range), windows.where(in_range)
         new = new.where((F.col("first_window") >= lo) & (F.col("first_window") < hi))
-    report = rep.render(a, absent, windows).checkpoint(eager=True)
+    report = rep.render(a, absent, windows)
     report_sink.write_reports(report_sink.report_lines(absent, windows, a.duration),
                               os.path.join(out, "reports"))
     roster_path = os.path.join(out, "roster")
@@ -296,8 +297,6 @@ def report_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the report texts twice (all windows, then a rewrite) and read them back."""
     a = _activity(spark, root)
     out = run_dir(spark, "report_sink")
-    folks = a.folks.checkpoint(eager=True)
-    a = rep.Activity(a.names, a.seed, folks, a.windows, a.duration, a.offset)
     path = os.path.join(out, "reports")
     lines = report_sink.report_lines(rep.absences(a), act.window_rows(a.names, a.windows))
     report_sink.write_reports(lines, path)
@@ -310,7 +309,7 @@ def roster_sink_job(spark: SparkSession, root: str) -> DataFrame:
     a = _activity(spark, root)
     path = os.path.join(run_dir(spark, "roster_sink"), "roster")
     roster_sink.ensure_roster(spark, a.seed, path)
-    new = act.newcomers(a.folks).checkpoint(eager=True)
+    new = act.newcomers(a.folks)
     roster_sink.append_roster(spark, new, path)
     roster_sink.append_roster(spark, new, path)
     roster_sink.write_roster_text(spark, path, path + "_text")

@@ -168,6 +168,8 @@ _BASE = _with(FRAME_CTES, ALIAS_CTES, _activity_ctes())
 
 MESSAGE_SCAN = "SELECT msg_id, ts, raw FROM chat_frames WHERE raw IS NOT NULL"
 
+MESSAGE_FILTER_MAP = f"SELECT msg_id, raw AS value FROM chat_frames WHERE {_GATE}"
+
 COMMIT_MESSAGES = _with(FRAME_CTES) + "SELECT msg_id, ts, raw FROM commit_frames"
 
 JSON_DECODE = _with(FRAME_CTES) + """SELECT msg_id, ts, reason IS NOT NULL AS malformed,
@@ -515,6 +517,7 @@ STREAM_FRAME_QUALITY = FRAME_QUALITY_DAILY.replace(
 #: Oracles keyed by job name.
 ORACLES = {
     "message_scan": MESSAGE_SCAN,
+    "message_filter_map": MESSAGE_FILTER_MAP,
     "commit_messages": COMMIT_MESSAGES,
     "json_decode": JSON_DECODE,
     "malformed_commit_frames": MALFORMED_COMMIT_FRAMES,
