@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import keyword_gate
+from rollcall.functions.text import keyword_gate, line_authors_all
 from rollcall.functions.time import MONDAY_OFFSET, WEEK, utc_instant
 from rollcall.operators import activity as act
 from rollcall.operators import extract, frames, history, identity, quality
@@ -390,3 +390,35 @@ def approx_arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return apx.lag_quantiles(c.select(lag.alias("lag_seconds")))
 
 
+
+
+# ---------------------------------------------------------------- per repository and channel
+
+def repo_daily_committers(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved committers per repository and UTC day, from the push headlines."""
+    from rollcall.functions.time import window_start
+    s = extract.repository_sightings(tables.read_chat_frames(spark, root))
+    pairs = (s.where(F.col("ts").isNotNull() & F.col("author").isNotNull())
+             .select(window_start("ts").alias("window_start"), "repo", "author").distinct())
+    resolved = identity.resolve(pairs, _aliases(spark, root))
+    return (resolved.where(F.col("name").isNotNull())
+            .select("window_start", "repo", "name").distinct())
+
+
+def channel_push_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Per channel and UTC day: frames, commit notifications and attributed commit lines."""
+    from rollcall.functions.time import window_start
+    d = extract.decoded_rows(tables.read_chat_frames(spark, root))
+    all_authors = F.flatten(F.transform(F.coalesce(F.col("texts"), F.array()),
+                                        lambda t: F.coalesce(line_authors_all(t),
+                                                             F.array())))
+    keyed = d.select("msg_id", "received_at", "ts", "channel", "gated",
+                     F.col("raw").isNull().alias("raw_null"),
+                     F.size(all_authors).alias("n_lines"))
+    first = frames.earliest_arrival(keyed, [F.col("raw_null")])
+    return (first.where(F.col("ts").isNotNull())
+            .groupBy(window_start("ts").alias("window_start"), "channel")
+            .agg(F.count(F.lit(1)).alias("n_frames"),
+                 F.count(F.when(F.col("gated"), 1)).alias("n_commit_frames"),
+                 F.sum(F.when(F.col("gated"), F.col("n_lines")).otherwise(0))
+                 .cast("bigint").alias("n_authored_lines")))

@@ -514,6 +514,40 @@ STREAM_FRAME_QUALITY = FRAME_QUALITY_DAILY.replace(
   count(*) - (SELECT count(*) FROM firsts f
               WHERE CAST(f.received_at AT TIME ZONE 'UTC' AS DATE) = flags.day) AS n_repeat""", "")
 
+_LINE_AUTHORS = f"""list_filter(list_transform(
+      list_filter(regexp_split_to_array(text, '\r?\n'),
+        lambda l: NOT (contains(l, 'Merge') OR contains(l, 'merge')) AND contains(l, '-')),
+      lambda l: {_trim("string_split(l, '-')[-1]")}), lambda a: a <> '')"""
+
+REPO_DAILY_COMMITTERS = _with(FRAME_CTES, ALIAS_CTES) + f""",
+repo_frames AS (
+  SELECT msg_id,
+    CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' AND json_type(raw, '$.text') = 'VARCHAR'
+         THEN nullif(regexp_extract(json_extract_string(raw, '$.text'), '^\[([^\]:]+)', 1), '')
+    END AS repo
+  FROM commit_frames
+),
+named AS (
+  SELECT DISTINCT {_DAY.format(ts='s.ts')} AS window_start, r.repo,
+    CASE WHEN coalesce(a.canonical, s.author) <> '' THEN coalesce(a.canonical, s.author) END AS name
+  FROM sightings s JOIN repo_frames r USING (msg_id)
+  LEFT JOIN aliases a ON s.author = a.alias
+  WHERE s.ts IS NOT NULL AND s.author IS NOT NULL
+)
+SELECT window_start, repo, name FROM named WHERE name IS NOT NULL"""
+
+CHANNEL_PUSH_VOLUME = _with(FRAME_CTES) + f""",
+line_counts AS (
+  SELECT msg_id, sum(len({_LINE_AUTHORS})) AS n_lines FROM attachments
+  WHERE text IS NOT NULL GROUP BY msg_id
+)
+SELECT {_DAY.format(ts='f.ts')} AS window_start, f.channel, count(*) AS n_frames,
+  count(*) FILTER (c.msg_id IS NOT NULL) AS n_commit_frames,
+  CAST(coalesce(sum(l.n_lines) FILTER (c.msg_id IS NOT NULL), 0) AS BIGINT) AS n_authored_lines
+FROM frames f LEFT JOIN commit_frames c USING (msg_id) LEFT JOIN line_counts l USING (msg_id)
+WHERE f.ts IS NOT NULL
+GROUP BY 1, 2"""
+
 #: Oracles keyed by job name.
 ORACLES = {
     "message_scan": MESSAGE_SCAN,
@@ -571,4 +605,6 @@ ORACLES = {
     "stream_window_counts": STREAM_WINDOW_COUNTS,
     "stream_frame_ingest": STREAM_FRAME_INGEST,
     "stream_frame_quality": STREAM_FRAME_QUALITY,
+    "repo_daily_committers": REPO_DAILY_COMMITTERS,
+    "channel_push_volume": CHANNEL_PUSH_VOLUME,
 }

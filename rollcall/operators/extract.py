@@ -21,7 +21,8 @@ from rollcall.operators.frames import earliest_arrival
 
 
 def decoded_rows(rows: DataFrame) -> DataFrame:
-    """Every row with ``gated`` and, for gated rows, ``malformed``, ``reason``, ``texts``.
+    """Every row with ``gated`` and, for gated rows, ``malformed``, ``reason``, ``texts``
+    and ``head_text`` (the top-level ``text`` of the notification, when a string).
 
     Rows that fail the gate keep null decode columns.  Each step is its own
     projection over the previous one's columns, so the text is parsed once
@@ -31,14 +32,17 @@ def decoded_rows(rows: DataFrame) -> DataFrame:
     gated = rows.select("*", keyword_gate("raw").alias("gated"))
     parsed = gated.select("*", F.when(F.col("gated"), parse("raw")).alias("_v"))
     shape = payload_shape("raw", "_v")
-    shaped = parsed.select(*keep, "gated", *[c.alias(f"_{k}") for k, c in shape.items()])
+    shaped = parsed.select(*keep, "gated", "_v",
+                           *[c.alias(f"_{k}") for k, c in shape.items()])
     reason = failure_reason("_valid", "_is_object", "_attachments", "_as_array")
+    head = F.when(F.col("_is_object"), F.try_variant_get(F.col("_v"), "$.text", "string"))
     with_reason = shaped.select(*keep, "gated", "_as_array",
-                                F.when(F.col("gated"), reason).alias("reason"))
+                                F.when(F.col("gated"), reason).alias("reason"),
+                                head.alias("head_text"))
     malformed = F.when(F.col("gated"), F.col("reason").isNotNull())
     texts = F.when(F.col("gated") & F.col("reason").isNull(), attachment_texts("_as_array"))
     return with_reason.select(*keep, "gated", malformed.alias("malformed"), "reason",
-                              texts.alias("texts"))
+                              texts.alias("texts"), "head_text")
 
 
 def _first_gated(rows: DataFrame, payload) -> DataFrame:
@@ -155,3 +159,22 @@ def line_kind_counts(rows: DataFrame) -> DataFrame:
                       no_hyphen.alias("n_no_hyphen"), empty.alias("n_empty_author"))
     first = _first_gated(d, [counts.alias("c")])
     return first.select("msg_id", "ts", "c.*")
+
+
+#: A push headline starts with ``[repository:branch]`` or ``[repository]``.
+REPO_PATTERN = r"^\[([^\]:]+)"
+
+
+def repository_of(head_text) -> F.Column:
+    """The repository named at the start of a push headline, or null."""
+    repo = F.regexp_extract(head_text, REPO_PATTERN, 1)
+    return F.when(repo != "", repo)
+
+
+def repository_sightings(rows: DataFrame) -> DataFrame:
+    """Sightings with the repository of their notification: ``msg_id, ts, repo, author``."""
+    d = decoded_rows(rows)
+    first = _first_gated(d, [repository_of(F.col("head_text")).alias("repo"),
+                             _attachment_authors(F.col("texts")).alias("sightings")])
+    return (first.select("msg_id", "ts", "repo", F.explode("sightings").alias("s"))
+            .select("msg_id", "ts", "repo", F.col("s.author").alias("author")))
