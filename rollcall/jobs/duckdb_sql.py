@@ -515,7 +515,7 @@ STREAM_FRAME_QUALITY = FRAME_QUALITY_DAILY.replace(
               WHERE CAST(f.received_at AT TIME ZONE 'UTC' AS DATE) = flags.day) AS n_repeat""", "")
 
 _LINE_AUTHORS = f"""list_filter(list_transform(
-      list_filter(regexp_split_to_array(text, '\r?\n'),
+      list_filter(regexp_split_to_array(text, '\\r?\\n'),
         lambda l: NOT (contains(l, 'Merge') OR contains(l, 'merge')) AND contains(l, '-')),
       lambda l: {_trim("string_split(l, '-')[-1]")}), lambda a: a <> '')"""
 
@@ -523,7 +523,7 @@ REPO_DAILY_COMMITTERS = _with(FRAME_CTES, ALIAS_CTES) + f""",
 repo_frames AS (
   SELECT msg_id,
     CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' AND json_type(raw, '$.text') = 'VARCHAR'
-         THEN nullif(regexp_extract(json_extract_string(raw, '$.text'), '^\[([^\]:]+)', 1), '')
+         THEN nullif(regexp_extract(json_extract_string(raw, '$.text'), '^\\[([^\\]:]+)', 1), '')
     END AS repo
   FROM commit_frames
 ),
