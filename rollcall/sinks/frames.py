@@ -52,8 +52,9 @@ def merge_frames(spark: SparkSession, frames: DataFrame, path: str) -> None:
                                   {"n_copies": F.max("n_copies")},
                                   payload=["ts", "received_at", "channel", "raw", "day"])
         merged = merged.checkpoint(eager=True)
+    # Rebalance on the day: few, evenly sized files per day partition.
     (merged.select("msg_id", "ts", "received_at", "channel", "raw", "n_copies", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 

@@ -28,7 +28,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     landed = read_frame_table(spark, path)
     if landed is not None:
         first = first.join(landed.select("msg_id"), "msg_id", "left_anti")
-    (first.withColumn("day", utc_date("ts")).write.mode("append")
+    (first.withColumn("day", utc_date("ts")).hint("rebalance", "day").write.mode("append")
      .partitionBy("day").parquet(path))
 
 
