@@ -188,7 +188,7 @@ def window_classification(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.functions.time import window_start
     rows = tables.read_chat_frames(spark, root)
     d = extract.decoded_rows(rows)
-    first = extract._first_gated(d, [extract._attachment_authors(F.col("texts")).alias("s")])
+    first = extract.first_commit_arrivals(d, [extract.attachment_author_entries(F.col("texts")).alias("s")])
     first = first.where(F.col("ts").isNotNull()).select(
         window_start("ts").alias("window_start"),
         F.size(F.array_distinct(F.transform(F.coalesce("s", F.array()), lambda x: x["att_pos"])))
@@ -366,7 +366,7 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def _commit_arrivals(spark: SparkSession, root: str) -> DataFrame:
     rows = tables.read_chat_frames(spark, root)
     d = extract.decoded_rows(rows)
-    return extract._first_gated(d, [F.col("received_at").alias("first_received_at")]) \
+    return extract.first_commit_arrivals(d, [F.col("received_at").alias("first_received_at")]) \
         .select("msg_id", "ts", F.col("first_received_at").alias("received_at"))
 
 

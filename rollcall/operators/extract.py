@@ -45,8 +45,12 @@ def decoded_rows(rows: DataFrame) -> DataFrame:
                               texts.alias("texts"), "head_text")
 
 
-def _first_gated(rows: DataFrame, payload) -> DataFrame:
-    """Earliest arrival per ``msg_id`` carrying ``payload`` columns, gated only."""
+def first_commit_arrivals(rows: DataFrame, payload) -> DataFrame:
+    """Commit frames: the earliest arrival per ``msg_id``, kept when it passes the gate.
+
+    ``rows`` are :func:`decoded_rows`; ``payload`` lists the columns (computed
+    per row, before the shuffle) that each frame carries forward.
+    """
     keyed = rows.select("msg_id", "received_at", "ts", "gated",
                         F.col("raw").isNull().alias("raw_null"), *payload)
     return earliest_arrival(keyed, [F.col("raw_null")]).where("gated")
@@ -55,7 +59,7 @@ def _first_gated(rows: DataFrame, payload) -> DataFrame:
 def json_decode(rows: DataFrame) -> DataFrame:
     """One row per commit frame: ``msg_id, ts, malformed, n_texts, texts``."""
     d = decoded_rows(rows)
-    first = _first_gated(d, [F.col("malformed"), F.col("texts")])
+    first = first_commit_arrivals(d, [F.col("malformed"), F.col("texts")])
     return first.select("msg_id", "ts", "malformed",
                         F.size("texts").cast("int").alias("n_texts"), "texts") \
         .withColumn("n_texts", F.when(F.col("texts").isNotNull(), F.col("n_texts")))
@@ -64,13 +68,13 @@ def json_decode(rows: DataFrame) -> DataFrame:
 def malformed_frames(rows: DataFrame) -> DataFrame:
     """Commit frames that could not be decoded: ``msg_id, ts, reason, raw``."""
     d = decoded_rows(rows)
-    first = _first_gated(d, [F.col("malformed"), F.col("reason"),
+    first = first_commit_arrivals(d, [F.col("malformed"), F.col("reason"),
                              F.when(F.col("malformed"), F.col("raw")).alias("bad_raw")])
     return (first.where("malformed")
             .select("msg_id", "ts", "reason", F.col("bad_raw").alias("raw")))
 
 
-def _attachment_authors(texts) -> F.Column:
+def attachment_author_entries(texts) -> F.Column:
     """``array<struct<att_pos, author>>``: one entry per attachment and distinct author.
 
     An attachment with no author (null text, merges only, no hyphen) gives
@@ -95,7 +99,7 @@ def attachment_authors(rows: DataFrame) -> DataFrame:
     rows.
     """
     d = decoded_rows(rows)
-    first = _first_gated(d, [_attachment_authors(F.col("texts")).alias("sightings")])
+    first = first_commit_arrivals(d, [attachment_author_entries(F.col("texts")).alias("sightings")])
     return (first.select("msg_id", "ts", F.explode("sightings").alias("s"))
             .select("msg_id", "ts", "s.att_pos", "s.author"))
 
@@ -135,7 +139,7 @@ def line_author_counts(rows: DataFrame) -> DataFrame:
     d = decoded_rows(rows)
     all_authors = F.flatten(F.transform(F.coalesce(F.col("texts"), F.array()),
                                         lambda t: F.coalesce(line_authors_all(t), F.array())))
-    first = _first_gated(d, [all_authors.alias("authors")])
+    first = first_commit_arrivals(d, [all_authors.alias("authors")])
     return (first.select("msg_id", F.explode("authors").alias("author"))
             .groupBy("msg_id", "author").agg(F.count(F.lit(1)).alias("n")))
 
@@ -157,7 +161,7 @@ def line_kind_counts(rows: DataFrame) -> DataFrame:
     empty = count(lambda l: ~is_merge(l) & l.contains(DELIMITER) & (author_of(l) == ""))
     counts = F.struct(F.size(lines).alias("n_lines"), merge.alias("n_merge"),
                       no_hyphen.alias("n_no_hyphen"), empty.alias("n_empty_author"))
-    first = _first_gated(d, [counts.alias("c")])
+    first = first_commit_arrivals(d, [counts.alias("c")])
     return first.select("msg_id", "ts", "c.*")
 
 
@@ -174,7 +178,7 @@ def repository_of(head_text) -> F.Column:
 def repository_sightings(rows: DataFrame) -> DataFrame:
     """Sightings with the repository of their notification: ``msg_id, ts, repo, author``."""
     d = decoded_rows(rows)
-    first = _first_gated(d, [repository_of(F.col("head_text")).alias("repo"),
-                             _attachment_authors(F.col("texts")).alias("sightings")])
+    first = first_commit_arrivals(d, [repository_of(F.col("head_text")).alias("repo"),
+                             attachment_author_entries(F.col("texts")).alias("sightings")])
     return (first.select("msg_id", "ts", "repo", F.explode("sightings").alias("s"))
             .select("msg_id", "ts", "repo", F.col("s.author").alias("author")))

@@ -87,10 +87,10 @@ def build_activity(inputs: Inputs, duration: int = DAY, offset: int = 0,
 
 def _arrival_authors(frames: DataFrame, duration: int, offset: int) -> DataFrame:
     """Window authors with every landed row placed on the day of its arrival."""
-    from rollcall.operators.extract import _attachment_authors, decoded_rows
+    from rollcall.operators.extract import attachment_author_entries, decoded_rows
     d = decoded_rows(frames).where("gated")
     rows = d.select(window_start("received_at", duration, offset).alias("window_start"),
-                    F.explode(_attachment_authors(F.col("texts"))).alias("s"))
+                    F.explode(attachment_author_entries(F.col("texts"))).alias("s"))
     return rows.select("window_start", F.col("s.author").alias("author")).distinct()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import DAY
-from rollcall.operators.extract import _attachment_authors, decoded_rows
+from rollcall.operators.extract import attachment_author_entries, decoded_rows
 from rollcall.sources.tables import CHAT_FRAMES_SCHEMA
 
 #: Lateness allowance of the monitor: longer than any delay seen in the feed.
@@ -57,7 +57,7 @@ def stream_sightings(frames: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame
     delivered again within the allowance is dropped (first delivery wins).
     """
     d = decoded_rows(frames).where(F.col("gated") & F.col("ts").isNotNull())
-    per_frame = d.select("msg_id", "ts", _attachment_authors(F.col("texts")).alias("s"))
+    per_frame = d.select("msg_id", "ts", attachment_author_entries(F.col("texts")).alias("s"))
     per_frame = per_frame.where(F.size(F.coalesce("s", F.array())) > 0)
     deduped = (per_frame.withWatermark("ts", delay)
                .dropDuplicatesWithinWatermark(["msg_id"]))
