@@ -422,3 +422,50 @@ def channel_push_volume(spark: SparkSession, root: str) -> DataFrame:
                  F.count(F.when(F.col("gated"), 1)).alias("n_commit_frames"),
                  F.sum(F.when(F.col("gated"), F.col("n_lines")).otherwise(0))
                  .cast("bigint").alias("n_authored_lines")))
+
+
+# ---------------------------------------------------------------- extraction steps, one by one
+
+def attachment_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Per commit frame: how many attachment texts it has and the first one."""
+    d = extract.json_decode(tables.read_chat_frames(spark, root))
+    return d.select("msg_id", "n_texts", F.try_element_at("texts", F.lit(1)).alias("first_text"))
+
+
+def attachment_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One row per attachment (null texts included): ``msg_id, att_pos, text``."""
+    return extract.attachment_rows(tables.read_chat_frames(spark, root)) \
+        .select("msg_id", F.col("att_pos").cast("int").alias("att_pos"), "text")
+
+
+def commit_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per line of every attachment text: ``msg_id, att_pos, line``."""
+    return extract.commit_lines(tables.read_chat_frames(spark, root)) \
+        .select("msg_id", F.col("att_pos").cast("int").alias("att_pos"), "line")
+
+
+def non_merge_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Commit lines that are not merges."""
+    from rollcall.functions.text import is_merge
+    return commit_lines(spark, root).where(~is_merge("line"))
+
+
+def attributed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Non-merge lines that carry the author delimiter."""
+    return non_merge_lines(spark, root).where(F.col("line").contains("-"))
+
+
+def line_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Each attributed line with its raw author (possibly empty): ``msg_id, line, author``."""
+    from rollcall.functions.text import author_of
+    return attributed_lines(spark, root).select("msg_id", "line", author_of("line").alias("author"))
+
+
+def report_body(spark: SparkSession, root: str) -> DataFrame:
+    """The body of every daily report: absent names sorted and joined with LF."""
+    return rep.daily_report(_activity(spark, root)).select("window_start", "body")
+
+
+def report_label(spark: SparkSession, root: str) -> DataFrame:
+    """The label of every daily report."""
+    return rep.daily_report(_activity(spark, root)).select("window_start", "label")

@@ -548,6 +548,34 @@ FROM frames f LEFT JOIN commit_frames c USING (msg_id) LEFT JOIN line_counts l U
 WHERE f.ts IS NOT NULL
 GROUP BY 1, 2"""
 
+ATTACHMENT_TEXTS = _with(FRAME_CTES) + """SELECT msg_id, CAST(len(texts) AS INTEGER) AS n_texts,
+  texts[1] AS first_text FROM decoded"""
+
+ATTACHMENT_ROWS = _with(FRAME_CTES) + "SELECT msg_id, att_pos, text FROM attachments"
+
+_LINES = """,
+lines AS (
+  SELECT msg_id, att_pos, unnest(regexp_split_to_array(text, '\\r?\\n')) AS line
+  FROM attachments WHERE text IS NOT NULL
+)
+"""
+
+COMMIT_LINES = _with(FRAME_CTES) + _LINES + "SELECT msg_id, att_pos, line FROM lines"
+
+NON_MERGE_LINES = _with(FRAME_CTES) + _LINES + """SELECT msg_id, att_pos, line FROM lines
+WHERE NOT (contains(line, 'Merge') OR contains(line, 'merge'))"""
+
+ATTRIBUTED_LINES = _with(FRAME_CTES) + _LINES + """SELECT msg_id, att_pos, line FROM lines
+WHERE NOT (contains(line, 'Merge') OR contains(line, 'merge')) AND contains(line, '-')"""
+
+LINE_AUTHORS = _with(FRAME_CTES) + _LINES + f"""SELECT msg_id, line,
+  {_trim("string_split(line, '-')[-1]")} AS author FROM lines
+WHERE NOT (contains(line, 'Merge') OR contains(line, 'merge')) AND contains(line, '-')"""
+
+REPORT_BODY = _BASE + "SELECT window_start, body FROM report"
+
+REPORT_LABEL = _BASE + "SELECT window_start, label FROM report"
+
 #: Oracles keyed by job name.
 ORACLES = {
     "message_scan": MESSAGE_SCAN,
@@ -607,4 +635,12 @@ ORACLES = {
     "stream_frame_quality": STREAM_FRAME_QUALITY,
     "repo_daily_committers": REPO_DAILY_COMMITTERS,
     "channel_push_volume": CHANNEL_PUSH_VOLUME,
+    "attachment_texts": ATTACHMENT_TEXTS,
+    "attachment_rows": ATTACHMENT_ROWS,
+    "commit_lines": COMMIT_LINES,
+    "non_merge_lines": NON_MERGE_LINES,
+    "attributed_lines": ATTRIBUTED_LINES,
+    "line_authors": LINE_AUTHORS,
+    "report_body": REPORT_BODY,
+    "report_label": REPORT_LABEL,
 }
