@@ -33,19 +33,24 @@ def merge_frames(spark: SparkSession, frames: DataFrame, path: str) -> None:
 
     Per ``msg_id`` the earliest arrival wins; ``n_copies`` keeps the larger
     of the stored and the new count, which is exact when a run sees the same
-    rows again or a superset of them.  Days touched by the new frames are
-    rewritten with dynamic partition overwrite; the merged rows are first
-    checkpointed so that the write does not read the files it replaces.
+    rows again or a superset of them.
+
+    Only the affected day partitions are read and rewritten: the days of the
+    new frames plus the days where their ``msg_id``s are stored now (found
+    from the ``msg_id`` and ``day`` columns alone, never from whole rows).
+    The merged rows are checkpointed first so that the write does not read
+    the files it replaces; dynamic partition overwrite leaves every other day
+    untouched.
     """
     incoming = frames.withColumn("day", utc_date("ts"))
     stored = read_frame_table(spark, path)
     if stored is None:
         merged = incoming
     else:
-        days = incoming.select("day").distinct()
-        touched_ids = incoming.select("msg_id").distinct()
-        old = stored.join(days, stored["day"].eqNullSafe(days["day"]), "left_semi") \
-            .unionByName(stored.join(touched_ids, "msg_id", "left_semi")).distinct()
+        ids = incoming.select("msg_id").distinct()
+        moved_days = stored.select("msg_id", "day").join(ids, "msg_id", "left_semi").select("day")
+        days = incoming.select("day").unionByName(moved_days).distinct()
+        old = stored.join(days, stored["day"].eqNullSafe(days["day"]), "left_semi")
         both = old.unionByName(incoming).select("msg_id", "ts", "received_at", "channel",
                                                 "raw", "n_copies", "day")
         merged = earliest_arrival(both, [F.col("raw").isNull(), F.col("raw")],

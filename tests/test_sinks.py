@@ -55,3 +55,18 @@ def test_frame_table_merge(spark, scratch):
     got = {r.msg_id: (r.received_at, r.n_copies)
            for r in frame_sink.read_frame_table(spark, path).collect()}
     assert got == {1: (D(2024, 1, 1, 0, 1), 3), 2: (D(2024, 1, 2), 1), 3: (D(2024, 1, 3), 1)}
+
+
+def test_frame_table_merge_moves_a_frame_between_days(spark, scratch):
+    path = os.path.join(scratch, "frames")
+    schema = "msg_id bigint, ts timestamp, received_at timestamp, channel string, raw string"
+    first = [(1, D(2024, 1, 1, 5), D(2024, 1, 1, 6), "C", "late copy"),
+             (4, D(2024, 1, 1, 7), D(2024, 1, 1, 7), "C", "other")]
+    frame_sink.merge_frames(spark, landed_frames(spark.createDataFrame(first, schema)), path)
+    # A made-up earlier arrival of frame 1 whose timestamp falls on another day.
+    earlier = [(1, D(2024, 1, 2, 5), D(2024, 1, 1, 5, 30), "C", "first copy")]
+    frame_sink.merge_frames(spark, landed_frames(spark.createDataFrame(first + earlier, schema)),
+                            path)
+    got = sorted((r.msg_id, r.raw, str(r.day)) for r in
+                 frame_sink.read_frame_table(spark, path).collect())
+    assert got == [(1, "first copy", "2024-01-02"), (4, "other", "2024-01-01")]
