@@ -50,19 +50,19 @@ def read_frame_stream(spark: SparkSession, path: str,
 
 
 def stream_sightings(frames: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Per delivered frame, its sightings; watermarked on ``ts``.
+    """Per delivered frame, its sightings ``msg_id, ts, att_pos, author``; watermarked on ``ts``.
 
-    Only frames that yield at least one sighting carry the watermark, so the
-    event-time clock is the newest sighting, as in the batch report.  A frame
-    delivered again within the allowance is dropped (first delivery wins).
+    Only sightings carry the watermark, so the event-time clock is the newest
+    sighting, as in the batch report.  The attachment entries are exploded in
+    the projection that computes them (exploding a separately aliased array
+    makes Spark evaluate the array expression again).  Every delivery counts:
+    an identical redelivery adds nothing to a window's set of authors.
     """
     d = decoded_rows(frames).where(F.col("gated") & F.col("ts").isNotNull())
-    per_frame = d.select("msg_id", "ts", attachment_author_entries(F.col("texts")).alias("s"))
-    per_frame = per_frame.where(F.size(F.coalesce("s", F.array())) > 0)
-    deduped = (per_frame.withWatermark("ts", delay)
-               .dropDuplicatesWithinWatermark(["msg_id"]))
-    return deduped.select("msg_id", "ts", F.explode("s").alias("x")).select(
-        "msg_id", "ts", F.col("x.att_pos").alias("att_pos"), F.col("x.author").alias("author"))
+    rows = d.select("msg_id", "ts", F.explode(attachment_author_entries(F.col("texts"))).alias("x"))
+    return (rows.select("msg_id", "ts", F.col("x.att_pos").alias("att_pos"),
+                        F.col("x.author").alias("author"))
+            .withWatermark("ts", delay))
 
 
 def windowed_authors(sightings: DataFrame, duration: int = DAY, offset: int = 0) -> DataFrame:
