@@ -18,7 +18,6 @@ from rollcall.sinks import frames as frame_sink
 from rollcall.sinks import report as report_sink
 from rollcall.sinks import roster as roster_sink
 from rollcall.sources import messages, tables
-from rollcall.sources.text_files import read_roster_file
 
 
 # ---------------------------------------------------------------- sources
