@@ -52,3 +52,14 @@ def utc_instant(value: str) -> Column:
     if parsed.tzinfo is None:
         parsed = parsed.replace(tzinfo=_dt.timezone.utc)
     return F.timestamp_micros(F.lit(int(parsed.timestamp() * 1_000_000)))
+
+
+def window_range(first, last, duration: int = DAY) -> Column:
+    """Array of window starts from ``first`` to ``last`` in steps of ``duration`` seconds.
+
+    Built on epoch microseconds, so the steps are exact whatever the session
+    time zone (a timestamp sequence steps in local time across DST changes).
+    """
+    step = duration * 1_000_000
+    return F.transform(F.sequence(F.unix_micros(_col(first)), F.unix_micros(_col(last)),
+                                  F.lit(step).cast("bigint")), F.timestamp_micros)

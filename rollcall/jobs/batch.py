@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import keyword_gate, line_authors_all
-from rollcall.functions.time import MONDAY_OFFSET, WEEK, utc_instant
+from rollcall.functions.time import DAY, MONDAY_OFFSET, WEEK, utc_instant, window_range
 from rollcall.operators import activity as act
 from rollcall.operators import extract, frames, history, identity, quality
 from rollcall.operators import approx as apx
@@ -195,8 +195,7 @@ def window_classification(spark: SparkSession, root: str) -> DataFrame:
     per_day = first.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n_frames"), F.sum("n_att").alias("n_attachments"))
     bounds = per_day.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY")))
-                         .alias("window_start"))
+    days = bounds.select(F.explode(window_range("lo", "hi", DAY)).alias("window_start"))
     a = _activity(spark, root)
     named = act.daily_committers(a.names).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("n_names"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.time import DAY, report_label, utc_instant, window_start
+from rollcall.functions.time import DAY, report_label, utc_instant, window_range, window_start
 from rollcall.operators import activity as act
 from rollcall.operators.extract import attachment_authors
 from rollcall.operators.identity import (
@@ -120,12 +120,13 @@ def daily_report(a: Activity) -> DataFrame:
 
 def silent_windows(a: Activity) -> DataFrame:
     """Windows strictly between the first and last report window that are silent."""
-    w = a.windows
-    span = F.sequence(F.try_element_at(w, F.lit(1)), F.try_element_at(w, F.lit(-1)),
-                      F.expr(f"INTERVAL {a.duration} SECONDS"))
-    all_days = a.names.sparkSession.range(1).select(
-        F.explode(F.when(F.size(w) > 0, span)).alias("window_start"))
-    return all_days.where(~F.array_contains(w, F.col("window_start")))
+    one = a.names.sparkSession.range(1).select(a.windows.alias("_w"))
+    w = F.col("_w")
+    span = window_range(F.try_element_at(w, F.lit(1)), F.try_element_at(w, F.lit(-1)),
+                        a.duration)
+    all_days = one.select("_w", F.explode(F.when(F.size(w) > 0, span)).alias("window_start"))
+    return (all_days.where(~F.array_contains(w, F.col("window_start")))
+            .select("window_start"))
 
 
 def report_with_silent(a: Activity) -> DataFrame:
