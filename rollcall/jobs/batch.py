@@ -13,6 +13,7 @@ from rollcall.operators import activity as act
 from rollcall.operators import extract, frames, history, identity, quality
 from rollcall.operators import approx as apx
 from rollcall.plans import report as rep
+from rollcall.jobs.runtime import job
 from rollcall.session import run_dir
 from rollcall.sinks import frames as frame_sink
 from rollcall.sinks import report as report_sink
@@ -22,6 +23,7 @@ from rollcall.sources import messages, tables
 
 # ---------------------------------------------------------------- sources
 
+@job
 def message_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every landed row with a text, read with the fixed schema."""
     return messages.message_scan(tables.read_chat_frames(spark, root))
@@ -32,12 +34,14 @@ def commit_gate_handler(raw):
     return F.when(keyword_gate(raw), raw)
 
 
+@job
 def message_filter_map(spark: SparkSession, root: str) -> DataFrame:
     """Rows for which the commit-gate handler returns a value: ``msg_id, value``."""
     scanned = messages.message_scan(tables.read_chat_frames(spark, root))
     return messages.filter_map(scanned, commit_gate_handler)
 
 
+@job
 def json_inferred_scan(spark: SparkSession, root: str) -> DataFrame:
     """Top-level fields of the gated texts under an inferred JSON schema."""
     gated = extract.decoded_rows(tables.read_chat_frames(spark, root)).where("gated")
@@ -45,10 +49,12 @@ def json_inferred_scan(spark: SparkSession, root: str) -> DataFrame:
     return messages.inferred_fields(spark, gated.select("raw"), staging)
 
 
+@job
 def roster_scan(spark: SparkSession, root: str) -> DataFrame:
     return identity.seed_names(tables.read_roster_lines(spark, root))
 
 
+@job
 def alias_scan(spark: SparkSession, root: str) -> DataFrame:
     current = identity.current_copy(tables.read_alias_lines(spark, root))
     return identity.alias_scan(current).select("line_no", "alias", "canonical", "valid")
@@ -56,18 +62,22 @@ def alias_scan(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- extraction
 
+@job
 def commit_messages(spark: SparkSession, root: str) -> DataFrame:
     return frames.commit_messages(tables.read_chat_frames(spark, root))
 
 
+@job
 def json_decode(spark: SparkSession, root: str) -> DataFrame:
     return extract.json_decode(tables.read_chat_frames(spark, root))
 
 
+@job
 def attachment_authors(spark: SparkSession, root: str) -> DataFrame:
     return extract.attachment_authors(tables.read_chat_frames(spark, root))
 
 
+@job
 def malformed_commit_frames(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the frames that could not be decoded and read the table back."""
     bad = extract.malformed_frames(tables.read_chat_frames(spark, root))
@@ -76,6 +86,7 @@ def malformed_commit_frames(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("msg_id BIGINT, ts TIMESTAMP, reason STRING, raw STRING").parquet(path)
 
 
+@job
 def extraction_drop_counts(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.functions.time import utc_date
     per_frame = extract.line_kind_counts(tables.read_chat_frames(spark, root))
@@ -93,35 +104,42 @@ def _aliases(spark: SparkSession, root: str) -> DataFrame:
     return identity.current_aliases(tables.read_alias_lines(spark, root))
 
 
+@job
 def alias_last_wins(spark: SparkSession, root: str) -> DataFrame:
     return _aliases(spark, root)
 
 
+@job
 def alias_resolution(spark: SparkSession, root: str) -> DataFrame:
     authors = (attachment_authors(spark, root).where(F.col("author").isNotNull())
                .select("author").distinct())
     return identity.resolve(authors, _aliases(spark, root)).select("author", "name")
 
 
+@job
 def alias_conflicts(spark: SparkSession, root: str) -> DataFrame:
     current = identity.current_copy(tables.read_alias_lines(spark, root))
     return identity.alias_conflicts(identity.alias_scan(current))
 
 
+@job
 def alias_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     return identity.snapshot_changes(tables.read_alias_lines(spark, root))
 
 
+@job
 def alias_chains(spark: SparkSession, root: str) -> DataFrame:
     return identity.alias_chains(_aliases(spark, root))
 
 
+@job
 def unused_aliases(spark: SparkSession, root: str) -> DataFrame:
     authors = attachment_authors(spark, root).where(F.col("author").isNotNull())
     return _aliases(spark, root).join(
         authors.select(F.col("author").alias("alias")).distinct(), "alias", "left_anti")
 
 
+@job
 def name_spellings(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.functions.time import utc_date
     s = attachment_authors(spark, root).where(
@@ -134,10 +152,12 @@ def name_spellings(spark: SparkSession, root: str) -> DataFrame:
         "name", "author", F.col("n_sightings").cast("bigint"), F.col("n_windows").cast("bigint"))
 
 
+@job
 def roster_line_issues(spark: SparkSession, root: str) -> DataFrame:
     return identity.roster_line_issues(tables.read_roster_lines(spark, root))
 
 
+@job
 def roster_alias_shadows(spark: SparkSession, root: str) -> DataFrame:
     seed = roster_scan(spark, root)
     aliases = _aliases(spark, root)
@@ -151,38 +171,46 @@ def _activity(spark: SparkSession, root: str, **kw) -> rep.Activity:
     return rep.build_activity(tables.read_inputs(spark, root), **kw)
 
 
+@job
 def daily_committers(spark: SparkSession, root: str) -> DataFrame:
     return act.daily_committers(_activity(spark, root).names)
 
 
+@job
 def cumulative_roster(spark: SparkSession, root: str) -> DataFrame:
     return act.cumulative_roster(_activity(spark, root).folks)
 
 
+@job
 def new_committers(spark: SparkSession, root: str) -> DataFrame:
     return act.newcomers(_activity(spark, root).folks)
 
 
+@job
 def daily_non_committers(spark: SparkSession, root: str) -> DataFrame:
     return rep.absences(_activity(spark, root))
 
 
+@job
 def roster_as_of(spark: SparkSession, root: str, as_of: str = "2024-04-01") -> DataFrame:
     roster = act.cumulative_roster(_activity(spark, root).folks)
     cut = utc_instant(as_of)
     return roster.where(F.col("first_window").isNull() | (F.col("first_window") < cut))
 
 
+@job
 def stale_roster_names(spark: SparkSession, root: str) -> DataFrame:
     a = _activity(spark, root)
     return a.folks.where(F.col("seeded") & (F.size("active") == 0)).select("name")
 
 
+@job
 def daily_activity_counts(spark: SparkSession, root: str) -> DataFrame:
     a = _activity(spark, root)
     return act.activity_counts(a.names, a.folks, a.seed, a.windows)
 
 
+@job
 def window_classification(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.functions.time import window_start
     rows = tables.read_chat_frames(spark, root)
@@ -209,6 +237,7 @@ def window_classification(spark: SparkSession, root: str) -> DataFrame:
                       n_att.cast("bigint").alias("n_attachments"))
 
 
+@job
 def name_variant_groups(spark: SparkSession, root: str) -> DataFrame:
     a = _activity(spark, root)
     names = a.folks.where(F.size("active") > 0).select(
@@ -218,6 +247,7 @@ def name_variant_groups(spark: SparkSession, root: str) -> DataFrame:
     return names.join(shared, "fold_key", "left_semi")
 
 
+@job
 def author_line_counts(spark: SparkSession, root: str) -> DataFrame:
     per_frame = extract.line_author_counts(tables.read_chat_frames(spark, root))
     resolved = identity.resolve(per_frame, _aliases(spark, root))
@@ -229,26 +259,31 @@ def author_line_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- histories
 
+@job
 def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
     a = _activity(spark, root)
     return history.absence_streaks(a.folks, a.windows)
 
 
+@job
 def gone_quiet(spark: SparkSession, root: str, n: int = 7) -> DataFrame:
     a = _activity(spark, root)
     return history.gone_quiet(a.folks, a.windows, n)
 
 
+@job
 def returning_committers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     a = _activity(spark, root)
     return history.returning(a.folks, a.windows, n)
 
 
+@job
 def person_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     a = _activity(spark, root)
     return history.activity_summary(a.folks, a.windows)
 
 
+@job
 def absentee_last_seen(spark: SparkSession, root: str) -> DataFrame:
     a = _activity(spark, root)
     return history.last_seen(a.folks, a.windows)
@@ -256,6 +291,7 @@ def absentee_last_seen(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+@job
 def daily_report(spark: SparkSession, root: str) -> DataFrame:
     """The daily report; also writes its texts and appends newcomers to the roster."""
     a = _activity(spark, root)
@@ -291,6 +327,7 @@ def publish(spark: SparkSession, a: rep.Activity, out: str, start: str | None =
     return report
 
 
+@job
 def report_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the report texts twice (all windows, then a rewrite) and read them back."""
     a = _activity(spark, root)
@@ -302,6 +339,7 @@ def report_sink_job(spark: SparkSession, root: str) -> DataFrame:
     return report_sink.read_reports(spark, path)
 
 
+@job
 def roster_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """Seed the roster table, append newcomers twice, check the text form, read back."""
     a = _activity(spark, root)
@@ -314,24 +352,29 @@ def roster_sink_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(roster_sink.ROSTER_SCHEMA).parquet(path)
 
 
+@job
 def report_backfill_range(spark: SparkSession, root: str, start: str = "2024-04-01",
                           end: str = "2024-04-15") -> DataFrame:
     a = _activity(spark, root)
     return publish(spark, a, run_dir(spark, "backfill"), start, end)
 
 
+@job
 def daily_report_with_silent(spark: SparkSession, root: str) -> DataFrame:
     return rep.report_with_silent(_activity(spark, root))
 
 
+@job
 def arrival_time_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.daily_report(_activity(spark, root, time_col="received_at"))
 
 
+@job
 def report_with_alias_history(spark: SparkSession, root: str) -> DataFrame:
     return rep.daily_report(_activity(spark, root, alias_history=True))
 
 
+@job
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     inputs = tables.read_inputs(spark, root)
     event = rep.absences(rep.build_activity(inputs))
@@ -339,12 +382,14 @@ def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return rep.reconciliation(event, arrival)
 
 
+@job
 def weekly_absence_report(spark: SparkSession, root: str) -> DataFrame:
     return rep.absences(_activity(spark, root, duration=WEEK, offset=MONDAY_OFFSET))
 
 
 # ---------------------------------------------------------------- feed quality
 
+@job
 def frame_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Land the frames into the partitioned frame table and read it back."""
     rows = tables.read_chat_frames(spark, root)
@@ -353,10 +398,12 @@ def frame_ingest(spark: SparkSession, root: str) -> DataFrame:
     return frame_sink.read_frame_table(spark, path).drop("day")
 
 
+@job
 def frame_quality_daily(spark: SparkSession, root: str) -> DataFrame:
     return quality.frame_quality_daily(tables.read_chat_frames(spark, root))
 
 
+@job
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_deliveries(tables.read_chat_frames(spark, root))
 
@@ -368,20 +415,24 @@ def _commit_arrivals(spark: SparkSession, root: str) -> DataFrame:
         .select("msg_id", "ts", F.col("first_received_at").alias("received_at"))
 
 
+@job
 def late_commit_frames(spark: SparkSession, root: str, delay_seconds: int = 3600) -> DataFrame:
     return quality.late_frames(_commit_arrivals(spark, root), delay_seconds)
 
 
 # ---------------------------------------------------------------- estimates
 
+@job
 def approx_daily_active_count(spark: SparkSession, root: str) -> DataFrame:
     return apx.approx_active_count(_activity(spark, root).names)
 
 
+@job
 def approx_top_committers(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return apx.top_names(author_line_counts(spark, root), k)
 
 
+@job
 def approx_arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     c = _commit_arrivals(spark, root).where(F.col("ts").isNotNull())
     lag = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1_000_000)
@@ -392,6 +443,7 @@ def approx_arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- per repository and channel
 
+@job
 def repo_daily_committers(spark: SparkSession, root: str) -> DataFrame:
     """Resolved committers per repository and UTC day, from the push headlines."""
     from rollcall.functions.time import window_start
@@ -403,6 +455,7 @@ def repo_daily_committers(spark: SparkSession, root: str) -> DataFrame:
             .select("window_start", "repo", "name").distinct())
 
 
+@job
 def channel_push_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per channel and UTC day: frames, commit notifications and attributed commit lines."""
     from rollcall.functions.time import window_start
@@ -424,46 +477,54 @@ def channel_push_volume(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- extraction steps, one by one
 
+@job
 def attachment_texts(spark: SparkSession, root: str) -> DataFrame:
     """Per commit frame: how many attachment texts it has and the first one."""
     d = extract.json_decode(tables.read_chat_frames(spark, root))
     return d.select("msg_id", "n_texts", F.try_element_at("texts", F.lit(1)).alias("first_text"))
 
 
+@job
 def attachment_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per attachment (null texts included): ``msg_id, att_pos, text``."""
     return extract.attachment_rows(tables.read_chat_frames(spark, root)) \
         .select("msg_id", F.col("att_pos").cast("int").alias("att_pos"), "text")
 
 
+@job
 def commit_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per line of every attachment text: ``msg_id, att_pos, line``."""
     return extract.commit_lines(tables.read_chat_frames(spark, root)) \
         .select("msg_id", F.col("att_pos").cast("int").alias("att_pos"), "line")
 
 
+@job
 def non_merge_lines(spark: SparkSession, root: str) -> DataFrame:
     """Commit lines that are not merges."""
     from rollcall.functions.text import is_merge
     return commit_lines(spark, root).where(~is_merge("line"))
 
 
+@job
 def attributed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Non-merge lines that carry the author delimiter."""
     return non_merge_lines(spark, root).where(F.col("line").contains("-"))
 
 
+@job
 def line_authors(spark: SparkSession, root: str) -> DataFrame:
     """Each attributed line with its raw author (possibly empty): ``msg_id, line, author``."""
     from rollcall.functions.text import author_of
     return attributed_lines(spark, root).select("msg_id", "line", author_of("line").alias("author"))
 
 
+@job
 def report_body(spark: SparkSession, root: str) -> DataFrame:
     """The body of every daily report: absent names sorted and joined with LF."""
     return rep.daily_report(_activity(spark, root)).select("window_start", "body")
 
 
+@job
 def report_label(spark: SparkSession, root: str) -> DataFrame:
     """The label of every daily report."""
     return rep.daily_report(_activity(spark, root)).select("window_start", "label")

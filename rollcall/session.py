@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,18 +36,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that write intermediate tables, reports or stream checkpoints put
     them below this folder, which must be visible to every executor.  The
-    setting is read from the session; callers that run without one (local
-    tests) set it before calling.
+    setting is read from the session.  Only a local session without one gets
+    a fresh local folder; on a cluster a missing setting is an error.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "the whole cluster before running jobs that write output")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "the whole cluster before running jobs that write output")
+        # A local session runs on one machine: a fresh local folder is shared by all.
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        sc.setCheckpointDir(path)
     if path.startswith("file:"):
         path = path[len("file:"):]
     return path
@@ -55,3 +57,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below :func:`shared_dir`."""
     return os.path.join(shared_dir(spark), "rollcall", f"{job}-{uuid.uuid4().hex}")
+
+
+def prepare(spark: SparkSession) -> None:
+    """Session settings every job relies on: UTC and a shared folder.
+
+    Window starts are UTC instants; with the session zone at UTC they also
+    read and print as UTC wall times.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    shared_dir(spark)
