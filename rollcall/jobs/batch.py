@@ -329,25 +329,23 @@ def publish(spark: SparkSession, a: rep.Activity, out: str, start: str | None =
 
 @job
 def report_sink_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the report texts twice (all windows, then a rewrite) and read them back."""
+    """Write the report texts, one output per label, and read them back."""
     a = _activity(spark, root)
     out = run_dir(spark, "report_sink")
     path = os.path.join(out, "reports")
     lines = report_sink.report_lines(rep.absences(a), act.window_rows(a.names, a.windows))
     report_sink.write_reports(lines, path)
-    report_sink.write_reports(lines, path)
     return report_sink.read_reports(spark, path)
 
 
 @job
 def roster_sink_job(spark: SparkSession, root: str) -> DataFrame:
-    """Seed the roster table, append newcomers twice, check the text form, read back."""
+    """Seed the roster table, append the newcomers, write the text form, read the table back."""
     a = _activity(spark, root)
     path = os.path.join(run_dir(spark, "roster_sink"), "roster")
     roster_sink.ensure_roster(spark, a.seed, path)
     new = act.newcomers(a.folks)
     roster_sink.append_roster(spark, new, path)
-    roster_sink.append_roster(spark, new, path)
     roster_sink.write_roster_text(spark, path, path + "_text")
     return spark.read.schema(roster_sink.ROSTER_SCHEMA).parquet(path)
 
