@@ -59,14 +59,15 @@ def _merged(runs: list[DataFrame]) -> DataFrame:
 
 
 def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40, batches: int = 4) -> DataFrame:
-    """Every document with its shared lines dropped: (doc_id, kept_text, n_lines, n_dropped).
+    """``docs`` without their shared lines, plus ``n_lines`` (before) and ``n_dropped``.
 
     A line of at least ``min_length`` code points (see :func:`line_key`) that at
     least ``min_docs`` documents hold stays in the largest ``doc_id`` only, at
     every place it has there.  A null or empty text is one empty line.  Rows
     that repeat a ``doc_id`` count as one document; a null ``doc_id`` never keeps
     a shared line that another document holds.  An empty table gives an empty
-    result.
+    result.  The other columns of ``docs`` stay; those under the new names are
+    replaced.
 
     Each batch's hashes are merged into the runs; then the lines of all
     documents are joined with the shared hashes.  Only hashes are shuffled for
@@ -86,12 +87,12 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40,
     shared = staged(runs.shared(min_docs), "shared-lines")
     dropped = (placed.join(shared, ["hash", "check"])
                .where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
-               .groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_set("place").alias("places")))
-    every = F.sequence(F.lit(0), F.size("lines") - 1)
-    kept = F.array_except(every, "places")
-    return (docs.select("doc_id", "text").join(dropped, F.col("doc_id").eqNullSafe(F.col("in_doc")), "left")
-            .select("doc_id", "text", "places", lines.alias("lines"))
-            .select("doc_id", F.when(F.col("places").isNull(), F.coalesce("text", F.lit("")))
-                    .otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")).alias("kept_text"),
-                    F.size("lines").cast("long").alias("n_lines"),
-                    F.when(F.col("places").isNull(), 0).otherwise(F.size("places")).cast("long").alias("n_dropped")))
+               .groupBy(F.col("doc_id").alias("_in_doc")).agg(F.collect_set("place").alias("_places")))
+    every = F.sequence(F.lit(0), F.size("_lines") - 1)
+    kept = F.array_join(F.transform(F.array_except(every, "_places"), lambda i: F.get("_lines", i)), "\n")
+    untouched = F.col("_places").isNull()
+    own = [F.col(f"`{c}`") if c != "text" else F.when(untouched, F.coalesce("text", F.lit(""))).otherwise(kept).alias("text")
+           for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
+    return (docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_in_doc")), "left").withColumn("_lines", lines)
+            .select(*own, F.size("_lines").cast("long").alias("n_lines"),
+                    F.when(untouched, 0).otherwise(F.size("_places")).cast("long").alias("n_dropped")))

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.bpe import encode_and_decode
 from rollcall.llm.coded_search import approximate_top_k
 from rollcall.llm.exact_search import exact_top_k
+from rollcall.llm.language import identify_languages, learn_languages
 from rollcall.llm.licenses import license_summary
 from rollcall.llm.line_runs import drop_shared_lines
 from rollcall.llm.mixing import mix_sources
 from rollcall.llm.ngram_join import ngram_components
 from rollcall.llm.personal_data import personal_data_summary
+from rollcall.llm.toxicity import learn, score_toxicity
 
 #: The vocabulary file that texts are encoded with, in the folder named by TOKENIZER_DIR.
 VOCABULARY = "word_bpe_49k.json"
@@ -60,10 +62,35 @@ def approximate_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's line counts and the digest of what is left without shared lines."""
-    return drop_shared_lines(_table(spark, root, "documents")).select(
-        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return drop_shared_lines(_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return ngram_components(_table(spark, root, "documents"))
+
+
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with a toxicity label, without the fifth that is held out."""
+    labels = _table(spark, root, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
+    return _table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def held_out(doc_id: Column) -> Column:
+    """True for the fifth of all documents whose labels are for testing only."""
+    return F.crc32(doc_id.cast("string")) % 5 == 0
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels that are not held out."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return score_toxicity(docs, learn(_labelled(spark, root))).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every web page, with letter statistics learned from the documents."""
+    model = learn_languages(_table(spark, root, "documents").select("doc_id", "text", "lang"))
+    return identify_languages(_table(spark, root, "pages"), *model)
