@@ -25,12 +25,18 @@ def _col(c) -> Column:
 
 
 def parse(raw) -> Column:
-    """The payload as a VARIANT, null when it is not valid JSON."""
-    return F.try_parse_json(_col(raw))
+    """``[payload, mark]`` as a VARIANT, null when that is not valid JSON.
+
+    The parser stops after the first value and ignores what follows.  The mark,
+    a hash of the payload, must come out as the second and last element, which
+    shows that the payload was exactly one value.
+    """
+    raw = _col(raw)
+    return F.try_parse_json(F.concat(F.lit("["), raw, F.lit(","), F.xxhash64(raw).cast("string"), F.lit("]")))
 
 
 def payload_shape(raw, parsed) -> dict[str, Column]:
-    """Columns describing the top level of a payload, from its parse.
+    """Columns describing the top level of a payload, from :func:`parse`.
 
     Returns ``valid`` (one complete JSON value), ``is_object``,
     ``attachments`` (the top-level member as a VARIANT, null when absent)
@@ -38,20 +44,14 @@ def payload_shape(raw, parsed) -> dict[str, Column]:
     not an array).
     """
     raw, v = _col(raw), _col(parsed)
-    body = F.btrim(raw, F.lit(JSON_WS))
-    first, last = F.substring(body, 1, 1), F.substring(body, -1, 1)
-    # The parser stops after the first value; a document must also end where
-    # that value ends.
-    closed = (F.when(first == "{", last == "}")
-              .when(first == "[", last == "]")
-              .when(first == '"', last == '"')
-              .otherwise(F.lit(True)))
-    valid = v.isNotNull() & closed
+    alone = ((F.size(F.try_variant_get(v, "$", "array<variant>")) == 2)
+             & (F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(raw)))
+    valid = F.coalesce(alone, F.lit(False))
     return {
         "valid": valid,
-        "is_object": valid & (first == "{"),
-        "attachments": F.variant_get(v, "$.attachments", "variant"),
-        "as_array": F.try_variant_get(v, "$.attachments", "array<variant>"),
+        "is_object": valid & F.btrim(raw, F.lit(JSON_WS)).startswith("{"),
+        "attachments": F.variant_get(v, "$[0].attachments", "variant"),
+        "as_array": F.try_variant_get(v, "$[0].attachments", "array<variant>"),
     }
 
 
@@ -74,19 +74,3 @@ def attachment_texts(as_array) -> Column:
                       F.variant_get(value, "$", "string"))
 
     return F.transform(_col(as_array), text_of)
-
-
-def decode_payload(raw, parsed) -> Column:
-    """Struct ``(malformed, reason, texts)`` for a payload and its parse.
-
-    Convenient for small inputs; :func:`rollcall.operators.extract.decoded_rows`
-    computes the same fields in separate projections so that each step runs
-    once per row.
-    """
-    shape = payload_shape(raw, parsed)
-    reason = failure_reason(shape["valid"], shape["is_object"], shape["attachments"],
-                            shape["as_array"])
-    malformed = reason.isNotNull()
-    texts = F.when(~malformed, attachment_texts(shape["as_array"]))
-    return F.struct(malformed.alias("malformed"), reason.alias("reason"),
-                    texts.alias("texts"))

@@ -43,10 +43,8 @@ def message_filter_map(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def json_inferred_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Top-level fields of the gated texts under an inferred JSON schema."""
-    gated = extract.decoded_rows(tables.read_chat_frames(spark, root)).where("gated")
-    staging = os.path.join(run_dir(spark, "inferred"), "texts")
-    return messages.inferred_fields(spark, gated.select("raw"), staging)
+    """Top-level fields of the commit notifications, with the types their values have."""
+    return messages.inferred_fields(frames.commit_messages(tables.read_chat_frames(spark, root)))
 
 
 @job

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_active_count(names: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct names per window.
+def approx_active_count(names: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct names per window.
 
-    With ``rsd=0.01`` the standard error is 1%, so a 5% bound holds with a
-    wide margin; small windows are counted almost exactly by the sketch's
-    sparse mode.  The sketch merges map-side, so no name list is shuffled.
+    With 2^14 buckets the standard error is under 1%, so a 5% bound holds with
+    a wide margin; small windows are counted exactly while the sketch still
+    lists its names.  Sketches merge map-side, so no name list is shuffled.
     """
     return (names.where(F.col("name").isNotNull()).groupBy("window_start")
-            .agg(F.approx_count_distinct("name", rsd).cast("double").alias("est_active")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("name", log2_buckets)).cast("double").alias("est_active")))
 
 
 def top_names(counts: DataFrame, k: int = 20, count_col: str = "n_lines") -> DataFrame:

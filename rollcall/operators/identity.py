@@ -138,7 +138,7 @@ def snapshot_changes(alias_lines: DataFrame) -> DataFrame:
                         "new_canonical").where(F.col("change").isNotNull()))
 
 
-def alias_chains(aliases: DataFrame, max_hops: int | None = None) -> DataFrame:
+def alias_chains(aliases: DataFrame) -> DataFrame:
     """Follow every alias through the dictionary to its end.
 
     Iterative: each round joins the current end of every open walk with the
@@ -155,9 +155,7 @@ def alias_chains(aliases: DataFrame, max_hops: int | None = None) -> DataFrame:
     walks = edges.select(F.col("_from").alias("alias"), F.col("_to").alias("cur"),
                          F.array("_from", "_to").alias("path"), F.lit(1).alias("hops"))
     results = [done]
-    rounds = 0
     while True:
-        rounds += 1
         step = walks.join(edges, walks["cur"] == edges["_from"], "left")
         stopped = step.where(F.col("_to").isNull()).select(
             "alias", F.col("cur").alias("final_name"), "hops", F.lit(False).alias("cyclic"))
@@ -170,7 +168,7 @@ def alias_chains(aliases: DataFrame, max_hops: int | None = None) -> DataFrame:
             (F.col("hops") + 1).alias("hops"))
         walks = walks.checkpoint(eager=True)
         results += [stopped.checkpoint(eager=True), cyclic.checkpoint(eager=True)]
-        if walks.isEmpty() or (max_hops is not None and rounds >= max_hops):
+        if walks.isEmpty():
             break
     out = results[0]
     for r in results[1:]:

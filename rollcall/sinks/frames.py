@@ -8,32 +8,30 @@ merges by ``msg_id`` instead of adding duplicates.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import utc_date
 from rollcall.operators.frames import earliest_arrival
+from rollcall.sources.tables import read_if_present
 
 FRAME_TABLE_SCHEMA = ("msg_id BIGINT, ts TIMESTAMP, received_at TIMESTAMP, channel STRING, "
                       "raw STRING, n_copies BIGINT, day DATE")
 
 
 def read_frame_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        table = spark.read.schema(FRAME_TABLE_SCHEMA).parquet(path)
-        table.limit(1).collect()
-        return table
-    except AnalysisException:
-        return None
+    """The stored frames, or None before the first write."""
+    table = read_if_present(spark, path, FRAME_TABLE_SCHEMA)
+    return None if table is None else table.where("msg_id is not null")
 
 
-def merge_frames(spark: SparkSession, frames: DataFrame, path: str) -> None:
+def merge_frames(spark: SparkSession, frames: DataFrame, path: str, only_new: bool = False) -> None:
     """Upsert landed frames (see :func:`rollcall.operators.frames.landed_frames`).
 
-    Per ``msg_id`` the earliest arrival wins; ``n_copies`` keeps the larger
-    of the stored and the new count, which is exact when a run sees the same
-    rows again or a superset of them.
+    Per ``msg_id`` the earliest arrival wins.  By default a run sees all rows
+    seen before and perhaps more, and ``n_copies`` keeps the larger of the
+    stored and the new count.  With ``only_new`` a run sees rows never seen
+    before, and the counts are added; such a run must not be repeated.
 
     Only the affected day partitions are read and rewritten: the days of the
     new frames plus the days where their ``msg_id``s are stored now (found
@@ -54,9 +52,13 @@ def merge_frames(spark: SparkSession, frames: DataFrame, path: str) -> None:
         both = old.unionByName(incoming).select("msg_id", "ts", "received_at", "channel",
                                                 "raw", "n_copies", "day")
         merged = earliest_arrival(both, [F.col("raw").isNull(), F.col("raw")],
-                                  {"n_copies": F.max("n_copies")},
+                                  {"n_copies": F.sum("n_copies") if only_new else F.max("n_copies")},
                                   payload=["ts", "received_at", "channel", "raw", "day"])
         merged = merged.checkpoint(eager=True)
+        # Overwriting replaces only days that get rows.  A day whose last frame
+        # moved away gets one row without msg_id, which readers skip.
+        left = days.join(merged, days["day"].eqNullSafe(merged["day"]), "left_anti")
+        merged = merged.unionByName(left, allowMissingColumns=True)
     # Rebalance on the day: few, evenly sized files per day partition.
     (merged.select("msg_id", "ts", "received_at", "channel", "raw", "n_copies", "day")
      .hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

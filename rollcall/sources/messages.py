@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,27 +24,15 @@ def filter_map(messages: DataFrame, handler: Callable[[Column], Column],
             .where(F.col(value).isNotNull()))
 
 
-def inferred_fields(spark: SparkSession, texts: DataFrame, staging: str) -> DataFrame:
-    """Infer a JSON schema from ``texts.raw`` and report its top-level fields.
+def inferred_fields(messages: DataFrame) -> DataFrame:
+    """The top-level fields of all JSON objects in ``messages.raw``, with inferred types.
 
-    The texts are staged as JSON lines under ``staging`` and read back with
-    Spark's schema inference, which unions the fields of all documents.  The
-    result lists each top-level field with its inferred type and the number
-    of documents in which it is present and not null.  Documents that are
-    not JSON objects land in ``_corrupt_record`` and are not counted.
+    One row per field: its type, merged over all values, and the number of
+    messages that hold it with a value other than null.  Field names are
+    compared exactly.  Texts that are not JSON objects add nothing.
     """
-    texts.select(F.regexp_replace("raw", "[\r\n]", " ").alias("value")) \
-        .write.mode("errorifexists").text(staging)
-    inferred = spark.read.option("lineSep", "\n").json(staging)
-    fields = [f for f in inferred.schema.fields if f.name != "_corrupt_record"]
-    valid = inferred
-    if "_corrupt_record" in inferred.columns:
-        valid = inferred.where(F.col("_corrupt_record").isNull())
-    if not fields:
-        return spark.createDataFrame([], "field STRING, data_type STRING, n_messages BIGINT")
-    counts = valid.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"c{i}")
-                         for i, f in enumerate(fields)])
-    stack = ", ".join(f"'{f.name.replace(chr(39), chr(39) * 2)}', "
-                      f"'{f.dataType.simpleString().replace(chr(39), chr(39) * 2)}', c{i}"
-                      for i, f in enumerate(fields))
-    return counts.selectExpr(f"stack({len(fields)}, {stack}) AS (field, data_type, n_messages)")
+    parsed = messages.select(F.try_parse_json("raw").alias("_message"))
+    fields = parsed.lateralJoin(messages.sparkSession.tvf.variant_explode(F.col("_message").outer()))
+    return (fields.where(F.col("key").isNotNull() & ~F.is_variant_null("value"))
+            .groupBy(F.col("key").alias("field"))
+            .agg(F.schema_of_variant_agg("value").alias("data_type"), F.count(F.lit(1)).alias("n_messages")))

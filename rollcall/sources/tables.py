@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 #: One row per frame as landed from the chat socket, in arrival order.
@@ -24,27 +25,21 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread ``df`` over the cores when its scan yields fewer splits.
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet.
 
-    Parquet splits at row-group boundaries, so a large file written as one
-    row group is read by one task and its rows would be decoded on one core.
-    With ``key`` the rows are hash-partitioned on it, so a later aggregation
-    on the same key reuses this shuffle; without, they are spread
-    round-robin.  A well-split table, the normal case on a cluster, is left
-    untouched and every aggregation pre-aggregates before its shuffle.
+    Any other failure is raised: a table that cannot be read is not an empty one.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want, key) if key else df.repartition(want)
-    return df
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
-def read_chat_frames(spark: SparkSession, root: str, balance: bool = True) -> DataFrame:
-    """The landed frames.  ``balance`` applies :func:`spread`; turn it off to
-    keep the stored row order within each split."""
-    frames = spark.read.schema(CHAT_FRAMES_SCHEMA).parquet(table_path(root, "chat_frames"))
-    return spread(frames, "msg_id") if balance else frames
+def read_chat_frames(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(CHAT_FRAMES_SCHEMA).parquet(table_path(root, "chat_frames"))
 
 
 def read_alias_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -33,17 +33,13 @@ def read_frame_stream(spark: SparkSession, path: str,
     """Landed frames as a stream, with the fixed schema, oldest files first.
 
     ``partitions`` spreads every micro-batch round-robin before decoding;
-    useful when a micro-batch is a single unsplittable file.  By
-    default a path naming one file gets one partition per core and a folder
-    of files is left as the source splits it.
+    useful when a micro-batch is a single unsplittable file.  By default
+    the source's own splits are kept.
     """
     reader = spark.readStream.schema(CHAT_FRAMES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    target = stream_path(path)
-    frames = reader.parquet(target)
-    if partitions is None and target != path:
-        partitions = spark.sparkContext.defaultParallelism
+    frames = reader.parquet(stream_path(path))
     if partitions:
         frames = frames.repartition(partitions)
     return frames

@@ -24,6 +24,11 @@ CASES = [
     ('{%s, "attachments":[{"text":"a"}', None, "syntax"),
     ('[{%s, "attachments":[{"text":"a"}]}]', None, "not_object"),
     ('{%s, "attachments":[{"text":"a"}]} trailing', None, "syntax"),
+    ('{%s, "attachments":[{"text":"a"}]}{"attachments":[]}', None, "syntax"),
+    ('{%s, "attachments":[{"text":"a"}]} junk }', None, "syntax"),
+    ('{%s, "attachments":[{"text":"a"}]}, {"x":1}', None, "syntax"),
+    ('{%s, "attachments":[{"text":"a"}]}] [{}', None, "syntax"),
+    ('{%s, "x":1, "x":2, "attachments":[{"text":"a"}]}', ["a"], None),
     ('  {%s, "attachments":[{"text":"a\\r\\nb"}]}\n', ["a\r\nb"], None),
 ]
 

@@ -49,7 +49,7 @@ def test_no_cartesian_products(spark, data_dir):
 def test_frame_pick_pre_aggregates_before_its_shuffle(spark, data_dir):
     """Copies of a frame are folded map-side, so a hot msg_id never meets in one task."""
     root = os.path.join(data_dir, "sf0.001")
-    frames = read_chat_frames(spark, root, balance=False)
+    frames = read_chat_frames(spark, root)
     plan = _plan(attachment_authors(frames), "simple")
     lines = plan.splitlines()
     exchange = next(i for i, l in enumerate(lines) if "Exchange hashpartitioning(msg_id" in l)

@@ -57,6 +57,26 @@ def test_frame_table_merge(spark, scratch):
     assert got == {1: (D(2024, 1, 1, 0, 1), 3), 2: (D(2024, 1, 2), 1), 3: (D(2024, 1, 3), 1)}
 
 
+def test_frame_leaves_a_day_that_it_alone_held(spark, scratch):
+    path = os.path.join(scratch, "frames")
+    schema = "msg_id bigint, ts timestamp, received_at timestamp, channel string, raw string"
+    write = lambda rows, **how: frame_sink.merge_frames(spark, landed_frames(spark.createDataFrame(rows, schema)), path, **how)
+    write([(1, D(2024, 1, 1, 5), D(2024, 1, 1, 6), "C", "late copy")])
+    write([(1, D(2024, 1, 2, 5), D(2024, 1, 1, 5, 30), "C", "first copy")], only_new=True)
+    assert [(r.msg_id, r.raw, str(r.day), r.n_copies) for r in frame_sink.read_frame_table(spark, path).collect()] == [
+        (1, "first copy", "2024-01-02", 2)]
+
+
+def test_unreadable_roster_is_not_taken_for_a_missing_one(spark, scratch):
+    path = os.path.join(scratch, "roster")
+    seed = spark.createDataFrame([("Ann",)], "name string")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.parquet"), "w", encoding="utf-8") as f:
+        f.write("deliberately not a Parquet file, made for the test")
+    roster_sink.ensure_roster(spark, seed, path)
+    assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 1
+
+
 def test_frame_table_merge_moves_a_frame_between_days(spark, scratch):
     path = os.path.join(scratch, "frames")
     schema = "msg_id bigint, ts timestamp, received_at timestamp, channel string, raw string"

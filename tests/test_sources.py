@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import functions as F
 
@@ -11,16 +10,14 @@ from rollcall.jobs.batch import commit_gate_handler
 from rollcall.sources.messages import filter_map, inferred_fields, message_scan
 
 
-def test_inferred_fields_count_documents_per_field(spark, scratch):
-    # Made-up texts: three objects with overlapping fields, one cut-off document.
-    docs = [{"a": 1, "b": "x"}, {"a": 2, "c": [1, 2]}, {"b": None, "d": {"e": True}}]
+def test_inferred_fields_count_documents_per_field(spark):
+    # Made-up texts: objects with overlapping fields, some alike but for case, and one cut-off document.
+    docs = [{"a": 1, "b": "x"}, {"a": 2, "c": [1, 2]}, {"b": None, "d": {"e": True}}, {"text": "x", "Text": 1, "b`c": 2}]
     raw = [json.dumps(d) for d in docs] + ['{"a": 3, "b": "y"']
     texts = spark.createDataFrame([(r,) for r in raw], "raw string")
-    got = {r.field: (r.data_type, r.n_messages)
-           for r in inferred_fields(spark, texts, os.path.join(scratch, "staged")).collect()}
-    expected_counts = {k: sum(1 for d in docs if d.get(k) is not None) for k in "abcd"}
-    assert {k: v[1] for k, v in got.items()} == expected_counts
-    assert got["a"][0] == "bigint" and got["c"][0] == "array<bigint>"
+    got = {r.field: (r.data_type, r.n_messages) for r in inferred_fields(texts).collect()}
+    assert got == {"a": ("BIGINT", 2), "b": ("STRING", 1), "c": ("ARRAY<BIGINT>", 1), "d": ("OBJECT<e: BOOLEAN>", 1),
+                   "text": ("STRING", 1), "Text": ("BIGINT", 1), "b`c": ("BIGINT", 1)}
 
 
 def test_message_scan_and_filter_map(spark):
