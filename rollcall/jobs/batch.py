@@ -290,12 +290,13 @@ def absentee_last_seen(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 @job
-def daily_report(spark: SparkSession, root: str) -> DataFrame:
-    """The daily report; also writes its texts and appends newcomers to the roster."""
-    a = _activity(spark, root)
-    out = run_dir(spark, "daily_report")
-    report = publish(spark, a, out)
-    return report
+def daily_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The daily report; also writes its texts and appends newcomers to the roster.
+
+    ``out`` is the folder that keeps reports and roster from run to run; by
+    default each run writes a folder of its own.
+    """
+    return publish(spark, _activity(spark, root), out or run_dir(spark, "daily_report"))
 
 
 def publish(spark: SparkSession, a: rep.Activity, out: str, start: str | None = None,
@@ -350,9 +351,12 @@ def roster_sink_job(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def report_backfill_range(spark: SparkSession, root: str, start: str = "2024-04-01",
-                          end: str = "2024-04-15") -> DataFrame:
-    a = _activity(spark, root)
-    return publish(spark, a, run_dir(spark, "backfill"), start, end)
+                          end: str = "2024-04-15", out: str | None = None) -> DataFrame:
+    """The reports of the days from ``start`` up to ``end``, written again below ``out``.
+
+    Other days' reports in that folder stay as they are.
+    """
+    return publish(spark, _activity(spark, root), out or run_dir(spark, "backfill"), start, end)
 
 
 @job
@@ -451,6 +455,22 @@ def repo_daily_committers(spark: SparkSession, root: str) -> DataFrame:
             .select("window_start", "repo", "name").distinct())
 
 
+@job
+def committer_repo_spread(spark: SparkSession, root: str) -> DataFrame:
+    """The repositories each committer pushed to and when last, to send reports to their owners."""
+    s = extract.repository_sightings(tables.read_chat_frames(spark, root))
+    last = (s.where("repo is not null and author is not null")
+            .groupBy("repo", "author").agg(F.max("ts").alias("last_ts")))
+    return (identity.resolve(last, _aliases(spark, root)).where("name is not null")
+            .groupBy("name", F.col("repo").alias("repository")).agg(F.max("last_ts").alias("last_ts")))
+
+
+@job
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """The longest stretch without any frame that touches each UTC day."""
+    return quality.longest_gaps(tables.read_chat_frames(spark, root).select("received_at"))
+
+
 @job
 def channel_push_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per channel and UTC day: frames, commit notifications and attributed commit lines."""

@@ -523,7 +523,7 @@ REPO_DAILY_COMMITTERS = _with(FRAME_CTES, ALIAS_CTES) + f""",
 repo_frames AS (
   SELECT msg_id,
     CASE WHEN json_valid(raw) AND json_type(raw) = 'OBJECT' AND json_type(raw, '$.text') = 'VARCHAR'
-         THEN nullif(regexp_extract(json_extract_string(raw, '$.text'), '^\\[([^\\]:]+)', 1), '')
+         THEN nullif(regexp_extract(json_extract_string(raw, '$.text'), '^\\[([^\\]:]+):', 1), '')
     END AS repo
   FROM commit_frames
 ),

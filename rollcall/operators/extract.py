@@ -166,7 +166,7 @@ def line_kind_counts(rows: DataFrame) -> DataFrame:
 
 
 #: A push headline starts with ``[repository:branch]`` or ``[repository]``.
-REPO_PATTERN = r"^\[([^\]:]+)"
+REPO_PATTERN = r"^\[([^\]:]+):"
 
 
 def repository_of(head_text) -> F.Column:

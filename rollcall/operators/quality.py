@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import DAY, utc_date, window_start
@@ -77,3 +77,24 @@ def late_frames(commit_frames: DataFrame, delay_seconds: int = 3600,
     return (f.where(late_us > F.lit(delay_seconds * 1_000_000))
             .select("msg_id", "ts", "received_at", "window_start",
                     (late_us / F.lit(3600 * 1_000_000)).cast("double").alias("hours_late")))
+
+
+def longest_gaps(arrivals: DataFrame) -> DataFrame:
+    """Per UTC day, the longest gap between arrivals that touches it: ``day, gap_start, gap_end``.
+
+    ``arrivals`` has ``received_at``.  Gaps are found within each hour, and
+    between one hour's last arrival and the next one's first, so that only a row
+    per hour is ordered as a whole.  Of equally long gaps the earliest counts.
+    """
+    hour = F.floor(F.unix_micros("received_at") / F.lit(3_600_000_000))
+    times = arrivals.where("received_at is not null").distinct().withColumn("hour", hour)
+    within = Window.partitionBy("hour").orderBy("received_at")
+    ends = times.groupBy("hour").agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    gaps = times.select(F.lag("received_at").over(within).alias("gap_start"), F.col("received_at").alias("gap_end")).unionAll(
+        ends.select(F.lag("last").over(Window.orderBy("hour")), "first")).where("gap_start is not null")
+    start, end = F.unix_micros("gap_start"), F.unix_micros("gap_end")
+    day_of = lambda micros: F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    touched = gaps.withColumn("_day", F.explode(F.sequence(day_of(start), day_of(end - 1))))
+    best = F.max_by(F.struct("gap_start", "gap_end"), F.struct(end - start, -start))
+    return touched.groupBy("_day").agg(best.alias("gap")).select(
+        F.date_from_unix_date("_day").alias("day"), "gap.gap_start", "gap.gap_end")

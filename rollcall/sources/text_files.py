@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 
 def read_alias_file(spark: SparkSession, path: str) -> DataFrame:
-    """``(line_no, line)`` for every line of the alias file(s) at ``path``.
+    """``(taken_at, line_no, line)`` for every line of the alias file(s) at ``path``.
 
-    A missing path is an error.  ``line_no`` counts from 1 within a file.
+    A missing path is an error.  ``taken_at`` is the file's modification time and
+    ``line_no`` counts from 1 within a file, so the rows can be used wherever
+    landed copies of the alias file can.
     """
-    whole = spark.read.text(path, wholetext=True)
+    whole = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_modification_time").alias("taken_at"))
     body = F.regexp_replace("value", "\n$", "")
-    return (whole.select(F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-            .select((F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+    return (whole.select("taken_at", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
+            .select("taken_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
 
 
 def read_roster_file(spark: SparkSession, path: str) -> DataFrame:

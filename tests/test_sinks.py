@@ -6,7 +6,7 @@ import datetime as dt
 import os
 
 from rollcall.operators.frames import landed_frames
-from rollcall.operators.identity import seed_names
+from rollcall.operators.identity import current_aliases, seed_names
 from rollcall.sinks import frames as frame_sink
 from rollcall.sinks import roster as roster_sink
 from rollcall.sources.text_files import read_alias_file, read_roster_file
@@ -36,8 +36,10 @@ def test_alias_file_reader_numbers_lines(spark, scratch):
     path = os.path.join(scratch, "Mappings")
     with open(path, "w", encoding="utf-8") as f:
         f.write("a -> b\r\n\n# note\nc->d\n")
-    got = [tuple(r) for r in read_alias_file(spark, path).orderBy("line_no").collect()]
+    lines = read_alias_file(spark, path)
+    got = [tuple(r) for r in lines.orderBy("line_no").select("line_no", "line").collect()]
     assert got == [(1, "a -> b\r"), (2, ""), (3, "# note"), (4, "c->d")]
+    assert sorted(tuple(r) for r in current_aliases(lines).select("alias", "canonical").collect()) == [("a", "b"), ("c", "d")]
 
 
 def test_frame_table_merge(spark, scratch):
