@@ -20,7 +20,7 @@ from rollcall.llm.rowwise import with_text_columns
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 END = "</w>"
 #: Words, and pairs of tokens, that a task remembers before it forgets them all.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 def _byte_letters() -> dict[int, str]:

@@ -37,7 +37,7 @@ class Shingler:
     def __call__(self, text: str) -> np.ndarray:
         # On bytes, lower() and split() know exactly A-Z and the six ASCII white-space characters.
         words = text.encode("utf-8", "surrogatepass").lower().split()
-        if len(self.words) > 1_000_000:
+        if len(self.words) > 400_000:
             self.words = {}
         known = self.words
         for word in words:
