@@ -20,6 +20,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 EXTRA_KINDS = ("account", "credential")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+NUMBER = re.compile(r"[0-9]+")
 FOUR_PARTS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -60,8 +61,8 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
                 free["ip"] = m.end()
                 if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
                     spans["ip"].append(m.span())
-            elif at >= free["ip"] and not text[at + 1:at + 2].isdigit():
-                free["ip"] = at + 1
+            elif at >= free["ip"]:  # nor does a match start at this number's other digits
+                free["ip"] = NUMBER.match(text, at).end()
             if at >= free["card"] and (m := DIGIT_RUN.match(text, at)):
                 free["card"] = m.end()
                 digits = m[0].replace(" ", "").replace("-", "")
