@@ -53,16 +53,23 @@ class Shingler:
 
 
 def fewest_shared(size: int, similarity: float) -> int:
-    """Entries that the sketches of two overlapping sets share at least.
+    """Entries that a sketch of ``size`` shares with that of any overlapping set, at least.
 
-    The smallest hashes of two sets' union are a random sample of it, and each
-    is shared with probability ``similarity`` or more.  Allowing for sqrt(21 * size)
-    fewer than expected, Hoeffding's bound for samples without replacement is
-    exp(-42) for each pair.  Sets not larger than the sketch are known in full.
+    A set of up to ``similarity * SKETCH`` n-grams only overlaps with sets that
+    fit into a sketch, too, so the number is exact.  Otherwise the smallest
+    hashes of two sets' union are a random sample of it, and each is shared with
+    probability ``similarity`` or more.  By Chernoff's bound, which also holds
+    for samples without replacement, fewer are shared by one pair in exp(35).
     """
-    if size < SKETCH:
+    if size <= similarity * SKETCH:
         return max(1, math.ceil(similarity * size - 1e-9))
-    return max(1, math.floor(similarity * size - math.sqrt(21 * size)))
+    p = min(similarity, 1 - 1e-9)
+
+    def divergence(share: float) -> float:
+        return (share * math.log(share / p) if share else 0.0) + (1 - share) * math.log((1 - share) / (1 - p))
+
+    unlikely = [n for n in range(math.floor(p * SKETCH)) if SKETCH * divergence(n / SKETCH) >= 35]
+    return max(unlikely, default=0) + 1
 
 
 def trie_links(sets: list[np.ndarray], percent: int) -> np.ndarray:

@@ -9,8 +9,8 @@ import pytest
 from rollcall.llm.components import connected_components
 from rollcall.llm.line_runs import LineRuns, drop_shared_lines
 from rollcall.llm.mixing import mix_sources, mixed_documents
-from rollcall.llm.ngram_join import fewest_shared, ngram_components
-from tests.llm.rows import LONG, SCHEMA, corpus, documents
+from rollcall.llm.ngram_join import SKETCH, fewest_shared, ngram_components
+from tests.llm.rows import LONG, SCHEMA, corpus, documents, words
 
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -67,9 +67,21 @@ def test_split_families_give_the_same_groups(spark, monkeypatch):
     assert got == _components(rows)
 
 
+def test_links_at_the_edge_of_the_sketch_are_found(spark):
+    rows = []
+    for pair in range(60):  # the shorter text's set fits into a sketch, the longer one's does not
+        size = (55, 60, 63, 110, 120, 127)[pair % 6]
+        text = [f"{w}{pair}" for w in words(1000 + pair, size * 5 // 4 + 4)]
+        rows += [(2 * pair, " ".join(text), "a"), (2 * pair + 1, " ".join(text[:size + 4]), "a")]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_components(documents(spark, rows)).collect()}
+    assert got == _components(rows)
+    assert all(group == i - i % 2 for i, (_, group) in got.items())
+
+
 def test_sketch_bound_is_exact_for_small_sets():
-    assert [fewest_shared(n, 0.8) for n in (1, 5, 10, 127)] == [1, 4, 8, 102]
-    assert fewest_shared(128, 0.8) == 50
+    assert [fewest_shared(n, 0.8) for n in (1, 5, 10, 50)] == [1, 4, 8, 40]
+    # The partner of a set near the sketch's size may be larger than a sketch.
+    assert fewest_shared(SKETCH - 1, 0.8) == fewest_shared(SKETCH, 0.8) < 0.5 * SKETCH
 
 
 def test_components_of_a_chain(spark):
