@@ -22,7 +22,7 @@ from rollcall.llm.components import connected_components
 from rollcall.llm.rowwise import with_text_columns
 from rollcall.llm.staging import staged
 
-SKETCH = 128
+SKETCH = 64
 #: n-grams of the sets that one task compares, about; larger families are split.
 NGRAMS_TOGETHER = 2_000_000
 
