@@ -17,7 +17,7 @@ from rollcall.llm.line_runs import drop_shared_lines
 from rollcall.llm.mixing import mixed_documents
 from rollcall.llm.ngram_join import ngram_components
 from rollcall.llm.queries import VOCABULARY
-from rollcall.llm.staging import staged
+from rollcall.llm.staging import beside_texts, staged
 from rollcall.llm.toxicity import learn, score_toxicity
 
 
@@ -35,8 +35,8 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    first = ngram_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    others = staged(ngram_components(docs).where("doc_id <> component_id").select("doc_id"), "ngram-others")
+    return docs.join(beside_texts(others), "doc_id", "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.components import connected_components
 from rollcall.llm.rowwise import with_text_columns
-from rollcall.llm.staging import staged
+from rollcall.llm.staging import beside_texts, staged
 
 SKETCH = 64
 #: n-grams of the sets that one task compares, about; larger families are split.
@@ -165,22 +165,24 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 
     sketched = staged(with_text_columns(own, "text", {"n_shingles": "bigint", "set_key": "binary", "sketch": "array<bigint>"},
                                         sketches).drop("text"), "ngram-sketches")
-    copies = staged(sketched.where("set_key is not null and doc_id is not null").groupBy("set_key")
-                    .agg(F.min("doc_id").alias("first_doc")), "ngram-copies")
-    distinct = sketched.join(copies, (sketched["set_key"] == copies["set_key"]) & (F.col("doc_id") == F.col("first_doc")), "left_semi")
-    families = staged(_families(distinct.dropDuplicates(["doc_id"]), percent / 100), "ngram-families")
+    # Equal sets have equal sketches; the copy with the smallest id stands for all.
+    distinct = staged(sketched.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "ngram-distinct")
+    families = staged(_families(distinct, percent / 100), "ngram-families").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    # A large family is cut into parts, and a task compares two parts.
+    sized = families.join(distinct.select("doc_id", "n_shingles"), "doc_id")
+    parts = F.greatest(F.lit(1), F.ceil(F.sum("n_shingles") * 2 / NGRAMS_TOGETHER)).cast("int")
+    members = staged(families.join(sized.groupBy("family").agg(parts.alias("parts")), "family"), "ngram-members")
 
     def whole_sets():
         shingle = Shingler(n)
         return lambda texts: ([shingle(t).view(np.int64) for t in texts],)
 
-    members = own.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id")
-    sets = staged(with_text_columns(members.dropDuplicates(["doc_id"]), "text", {"ngrams": "array<bigint>"}, whole_sets).drop("text"), "ngram-sets")
-    # A large family is cut into parts, and a task compares two parts.
-    parts = F.greatest(F.lit(1), F.ceil(F.col("total") * 2 / NGRAMS_TOGETHER)).cast("int")
-    totals = sets.groupBy("family").agg(F.sum(F.size("ngrams")).alias("total")).withColumn("parts", parts).drop("total")
+    texts = own.join(beside_texts(members), "doc_id").dropDuplicates(["doc_id"])
+    sets = with_text_columns(texts, "text", {"ngrams": "array<bigint>"}, whole_sets).drop("text")
     part, other = F.col("part"), F.col("other")
-    compared = (sets.join(totals, "family").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    compared = (sets.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                 .where((F.col("parts") == 1) | (part != other))
                 .select("family", F.least(part, other).alias("low"), F.greatest(part, other).alias("high"), "doc_id", "ngrams"))
@@ -195,7 +197,7 @@ def ngram_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 
     links = compared.groupBy("family", "low", "high").applyInArrow(join, "a long, b long")
     components = connected_components(links)
-    first = copies.join(components, F.col("first_doc") == F.col("node"), "left").select(
-        F.col("set_key").alias("of_key"), F.coalesce("component", "first_doc").alias("of_first"))
+    first = distinct.join(components, F.col("doc_id") == F.col("node"), "left").select(
+        F.col("set_key").alias("of_key"), F.coalesce("component", "doc_id").alias("of_first"))
     return sketched.join(first, F.col("set_key") == F.col("of_key"), "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("of_first", "doc_id")).alias("component_id"))
