@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import keyword_gate, line_authors_all
-from rollcall.functions.time import DAY, MONDAY_OFFSET, WEEK, utc_instant, window_range
+from rollcall.functions.time import DAY, MONDAY_OFFSET, WEEK, utc_instant, window_range, window_start
 from rollcall.operators import activity as act
 from rollcall.operators import extract, frames, history, identity, quality
 from rollcall.operators import approx as apx
@@ -446,7 +446,6 @@ def approx_arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 @job
 def repo_daily_committers(spark: SparkSession, root: str) -> DataFrame:
     """Resolved committers per repository and UTC day, from the push headlines."""
-    from rollcall.functions.time import window_start
     s = extract.repository_sightings(tables.read_chat_frames(spark, root))
     pairs = (s.where(F.col("ts").isNotNull() & F.col("author").isNotNull())
              .select(window_start("ts").alias("window_start"), "repo", "author").distinct())
@@ -465,6 +464,24 @@ def committer_repo_spread(spark: SparkSession, root: str) -> DataFrame:
             .groupBy("name", F.col("repo").alias("repository")).agg(F.max("last_ts").alias("last_ts")))
 
 
+@job
+def team_absence_report(spark: SparkSession, root: str) -> DataFrame:
+    """Who was absent each day from the repositories of each team, among those active there before."""
+    s = extract.repository_sightings(tables.read_chat_frames(spark, root))
+    authors = (s.where("ts is not null and repo is not null")
+               .select(window_start("ts").alias("window_start"), "repo", "author").distinct())
+    teams = tables.read_repo_teams(spark, root).where("team is not null").distinct()
+    names = identity.resolve(authors.join(teams, "repo"), _aliases(spark, root))
+    return act.team_absences(names.select("team", "window_start", "name").distinct())
+
+
+@job
+def alias_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Alias lines worth adding, from the pushes that unknown spellings appear in."""
+    return identity.alias_suggestions(
+        extract.pushed_authors(tables.read_chat_frames(spark, root)), _aliases(spark, root))
+
+
 @job
 def feed_outages(spark: SparkSession, root: str) -> DataFrame:
     """The longest stretch without any frame that touches each UTC day."""

@@ -104,6 +104,20 @@ def absences(folks: DataFrame, windows: Column) -> DataFrame:
         F.explode(absent_windows()).alias("window_start"), "name")
 
 
+def team_absences(names: DataFrame) -> DataFrame:
+    """``(team, window_start, name)``: who was active in a team's earlier windows but not in this one.
+
+    ``names`` holds the distinct ``(team, window_start, name)`` of each team's own
+    notifications; a null name marks a window that named nobody.  Windows and
+    people of one team never count for another.
+    """
+    windows = names.groupBy("team").agg(F.array_sort(F.collect_set("window_start")).alias(WINDOWS))
+    per = (names.where(F.col("name").isNotNull()).groupBy("team", "name").agg(
+        F.min("window_start").alias("first_window"), F.collect_set("window_start").alias("active")))
+    return per.join(windows, "team").select(
+        "team", F.explode(absent_windows()).alias("window_start"), "name")
+
+
 def window_rows(spark_df: DataFrame, windows: Column) -> DataFrame:
     """One row per report window, from the scalar array of windows."""
     return spark_df.sparkSession.range(1).select(F.explode(windows).alias("window_start"))

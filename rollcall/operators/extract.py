@@ -14,7 +14,7 @@ from rollcall.functions.payload import (
     attachment_texts, failure_reason, parse, payload_shape,
 )
 from rollcall.functions.text import (
-    DELIMITER, MERGE_WORDS, author_of, clean_authors, is_merge, keyword_gate,
+    DELIMITER, MERGE_WORDS, author_of, clean_authors, is_merge, java_trim, keyword_gate,
     line_authors_all, split_lines,
 )
 from rollcall.operators.frames import earliest_arrival
@@ -182,3 +182,18 @@ def repository_sightings(rows: DataFrame) -> DataFrame:
                              attachment_author_entries(F.col("texts")).alias("sightings")])
     return (first.select("msg_id", "ts", "repo", F.explode("sightings").alias("s"))
             .select("msg_id", "ts", "repo", F.col("s.author").alias("author")))
+
+
+def pusher_of(head_text) -> F.Column:
+    """Who pushed, by the headline ``... new commits by <pusher>``; null when it names nobody."""
+    pusher = java_trim(F.substring_index(head_text, " by ", -1))
+    return F.when(head_text.contains(" by ") & (pusher != ""), pusher)
+
+
+def pushed_authors(rows: DataFrame) -> DataFrame:
+    """Frames per pusher and commit author, both as written: ``pusher, author, n_frames``."""
+    d = decoded_rows(rows)
+    authors = F.array_distinct(F.transform(attachment_author_entries(F.col("texts")), lambda s: s["author"]))
+    first = first_commit_arrivals(d, [pusher_of(F.col("head_text")).alias("pusher"), authors.alias("authors")])
+    return (first.where("pusher is not null").select("pusher", F.explode("authors").alias("author"))
+            .where("author is not null").groupBy("pusher", "author").agg(F.count(F.lit(1)).alias("n_frames")))

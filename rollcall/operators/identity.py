@@ -180,3 +180,20 @@ def alias_chains(aliases: DataFrame) -> DataFrame:
 def fold_name(names: pd.Series) -> pd.Series:
     """NFC-normalize and lower-case names (full Unicode case mapping)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower())
+
+
+def alias_suggestions(pushed: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Spellings without an alias, with the person in whose pushes they appear most.
+
+    ``pushed`` counts frames per ``pusher`` and ``author``.  Most commits of a push
+    are the pusher's own, so the best pusher is who the spelling probably means;
+    of equal ones the smaller name is taken.  Spellings that already are their
+    best pusher's name need no alias and give no row.
+    """
+    pairs = (resolve(pushed, aliases, author="pusher", name="canonical").where("canonical is not null")
+             .groupBy("author", "canonical").agg(F.sum("n_frames").alias("n")))
+    best = F.min(F.struct((-F.col("n")).alias("rank"), "canonical"))
+    matched = pairs.groupBy("author").agg(best.alias("best"), F.sum("n").alias("n_frames"))
+    return (matched.where("author <> best.canonical")
+            .join(aliases.select(F.col("alias").alias("author")), "author", "left_anti")
+            .select("author", "best.canonical", "n_frames", (-F.col("best.rank")).alias("n_shared")))

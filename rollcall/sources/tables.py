@@ -19,6 +19,8 @@ CHAT_FRAMES_SCHEMA = ("msg_id BIGINT, ts TIMESTAMP, received_at TIMESTAMP, "
 ALIAS_LINES_SCHEMA = "taken_at TIMESTAMP, line_no BIGINT, line STRING"
 #: The initial roster file, one row per line.
 ROSTER_LINES_SCHEMA = "line STRING"
+#: Which team owns which repository; a null team is none.
+REPO_TEAMS_SCHEMA = "repo STRING, team STRING"
 
 
 def table_path(root: str, name: str) -> str:
@@ -50,6 +52,10 @@ def read_roster_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ROSTER_LINES_SCHEMA).parquet(table_path(root, "roster_lines"))
 
 
+def read_repo_teams(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(REPO_TEAMS_SCHEMA).parquet(table_path(root, "repo_teams"))
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The three inputs of the absence report."""
