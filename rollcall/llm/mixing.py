@@ -19,6 +19,8 @@ MOST_COPIES = 3
 #: Documents rounded together; larger sources are split into groups of about this size.
 ROUNDED_TOGETHER = 20_000
 STEPS = 40
+#: How far a source's rates may be from its target, as a part of it.
+CLOSE = 1e-5
 
 
 def text_size(text: Column) -> Column:
@@ -28,7 +30,7 @@ def text_size(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int = MOST_COPIES) -> DataFrame:
-    """(source, source_size, n_docs, longest, target) for (source, size, n) rows.
+    """(source, source_size, n_docs, shortest, target) for (source, size, n) rows.
 
     Weights go to the sources by code point, null last, and repeat.  A source
     that would pass ``most`` times its size stops there, and the others share
@@ -36,7 +38,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int = MOST_
     are the first ones, and a running sum tells how many.
     """
     each = sizes.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("n_docs"), F.max("size").alias("longest"))
+        F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("n_docs"), F.min(F.when(F.col("size") > 0, F.col("size"))).alias("shortest"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weighted = each.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")))
     limit = (F.col("source_size") * most).cast("double")
@@ -48,38 +50,46 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int = MOST_
     open_level = F.when(level * F.col("weight") <= limit, level)
     first_open = F.first(open_level, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
     return (weighted.withColumn("target", F.least(limit, F.coalesce(first_open * F.col("weight"), limit)))
-            .select("source", "source_size", "n_docs", "longest", "target"))
+            .select("source", "source_size", "n_docs", "shortest", "target"))
 
 
 def _solve_tilts(sizes: DataFrame, targets: DataFrame, most: int, steps: int) -> DataFrame:
     """Add each source's ``tilt``: Newton steps inside a shrinking interval.
 
-    Sizes are measured against the source's longest document.  Sums are taken
-    over whole numbers, so that reruns get the same tilts.
+    No tilt takes the whole source.  The tilt that gives the shortest document
+    the average rate wanted takes too little of a source to be cut, and enough
+    of one to be repeated, so the solution lies between the two whatever the
+    lengths.  Sums are taken over whole numbers, so that reruns get the same
+    tilts.  A source that stays off its target is an error.
     """
-    state = staged(targets.withColumns({"tilt": F.lit(0.0), "low": F.lit(-2000.0), "high": F.lit(2000.0),
-                                        "off": F.lit(1.0)}), "mix-tilts")
+    # A little beyond, as logarithms are rounded.
+    end = F.coalesce(1.01 * F.log(F.col("target") / F.nullif("source_size", F.lit(0))) / F.col("shortest"), F.lit(0.0))
+    state = staged(targets.select(
+        "source", "source_size", "n_docs", "target", F.when(F.col("target") >= F.col("source_size") * most, end).otherwise(0.0).alias("tilt"),
+        F.least(end, F.lit(0.0)).alias("low"), F.greatest(end, F.lit(0.0)).alias("high")), "mix-tilts")
     for _ in range(steps):
-        x = F.col("size") / F.greatest("longest", F.lit(1))
-        rate = F.least(F.lit(float(most)), F.exp(F.col("tilt") * x))
-        whole = lambda c: F.sum(F.round(c * 1024).cast("decimal(38,0)")).cast("double") / 1024
+        rate = F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("size")))
+        whole = lambda c: F.sum(F.round(c * 2 ** 20).cast("decimal(38,0)")).cast("double") / 2 ** 20
+        words = F.col("n") * F.col("size") * F.col("rate")
         sums = (sizes.alias("s").join(state.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
-                .select("t.*", "size", "n", x.alias("x"), rate.alias("rate"))
-                .groupBy("source", "source_size", "n_docs", "longest", "target", "tilt", "low", "high")
-                .agg(whole(F.col("n") * F.col("size") * F.col("rate")).alias("taken"),
-                     whole(F.when(F.col("rate") < most, F.col("n") * F.col("size") * F.col("rate") * F.col("x")).otherwise(0)).alias("slope")))
+                .select("t.*", "size", "n", rate.alias("rate"))
+                .groupBy("source", "source_size", "n_docs", "target", "tilt", "low", "high")
+                .agg(whole(words).alias("taken"),
+                     whole(F.when(F.col("rate") < most, words * F.col("size")).otherwise(0)).alias("slope")))
         over = F.col("taken") > F.col("target")
         low, high = F.when(over, F.col("low")).otherwise(F.col("tilt")), F.when(over, F.col("tilt")).otherwise(F.col("high"))
         # On the logarithm of the sum the steps are long where the sum is far off.
-        newton = F.col("tilt") + F.log(F.col("target") / F.col("taken")) * F.col("taken") / F.col("slope")
+        newton = F.col("tilt") + (F.log(F.col("target") / F.nullif("taken", F.lit(0.0)))
+                                  * F.col("taken") / F.nullif("slope", F.lit(0.0)))
         inside = (newton > F.col("low")) & (newton < F.col("high"))
         off = F.abs(F.col("taken") - F.col("target")) / F.greatest("target", F.lit(1.0))
         state = staged(sums.withColumns({"off": off, "low": low, "high": high}).withColumn(
-            "tilt", F.when(F.col("off") < 1e-6, F.col("tilt")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2))
-            .select("source", "source_size", "n_docs", "longest", "target", "tilt", "low", "high", "off"), "mix-tilts")
-        if not state.where((F.col("off") >= 1e-4) & (F.col("high") - F.col("low") > 1e-9)).head(1):
-            break
-    return state
+            "tilt", F.when(F.col("off") < CLOSE, F.col("tilt")).when(inside, newton).otherwise((F.col("low") + F.col("high")) / 2))
+            .select("source", "source_size", "n_docs", "target", "tilt", "low", "high", "off"), "mix-tilts")
+        missed = state.where(F.col("off") >= CLOSE).drop("low", "high").head(1)
+        if not missed:
+            return state.drop("low", "high", "off")
+    raise RuntimeError(f"no rates found that meet a source's target within {steps} steps: {missed[0]}")
 
 
 def round_rates(sizes: np.ndarray, rates: np.ndarray, most: int = MOST_COPIES) -> np.ndarray:
@@ -113,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), source: s
     sizes = staged(measured.groupBy("source", "size").agg(F.count("*").alias("n")), "mix-histogram")
     tilts = _solve_tilts(sizes, source_targets(sizes, weights, most), most, STEPS)
     rate = F.when(F.col("target") >= F.col("source_size") * most, F.lit(float(most))).otherwise(
-        F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("size") / F.greatest("longest", F.lit(1)))))
+        F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("size"))))
     rated = (measured.alias("m").join(tilts.alias("t"), F.col("m.source").eqNullSafe(F.col("t.source")))
              .select("doc_id", "m.source", "size", "source_size", "target", F.when(F.col("size") == 0, 1.0).otherwise(rate).alias("rate"),
                      F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n_docs") / ROUNDED_TOGETHER)).alias("part")))

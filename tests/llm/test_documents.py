@@ -107,6 +107,21 @@ def test_sources_come_near_their_targets(spark):
     assert mixed_documents(docs).count() == sum(r.copies for r in rows)
 
 
+def test_one_very_long_document_does_not_move_a_source_off_its_target(spark):
+    short = {"a": [1 + i % 9 for i in range(3000)], "b": [1 + i % 3 for i in range(1250)]}
+    lengths = [(s, n) for s in short for n in [10_000, *short[s]]]
+    rows = mix_sources(documents(spark, [(i, "w " * n, s) for i, (s, n) in enumerate(lengths)]), weights=(1, 20)).collect()
+    for source, part in (("a", 0.07), ("b", 2.85)):
+        own = [r for r in rows if r.source == source]
+        assert own[0].target == pytest.approx(part * own[0].source_size, rel=0.05)
+        assert sum(r.size * r.copies for r in own) == pytest.approx(own[0].target, abs=10)
+
+
+def test_a_source_without_words_has_nothing_to_reach(spark):
+    rows = mix_sources(documents(spark, [(1, None, "a"), (2, "", "a"), (3, "one two", "b")])).collect()
+    assert {(r.doc_id, r.size, r.copies) for r in rows} == {(1, 0, 1), (2, 0, 1), (3, 2, 1)}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (drop_shared_lines, ngram_components, mix_sources):
