@@ -10,7 +10,11 @@ from typing import NamedTuple
 
 
 class Rule(NamedTuple):
-    """One signature; of two detections where one lies within the other, the lower priority number wins."""
+    """One signature; of two detections where one lies within the other, the lower priority number wins.
+
+    Every text that ``pattern`` matches holds ``keyword``, a word or several words
+    in a row.  The rarer it is, the fewer texts are searched for the pattern.
+    """
     label: str
     priority: int
     confidence: float
@@ -54,7 +58,7 @@ NAMES = {
     "GPL-1.0": ("general", r"(?:gnu )?general public license(?: version| v) ?1(?: 0)?"),
     "GPL-2.0": ("general", r"(?:gnu )?general public license(?: version| v) ?2(?: 0)?"),
     "GPL-3.0": ("general", r"(?:gnu )?general public license(?: version| v) ?3(?: 0)?"),
-    "HPND": ("historical", r"historical permission notice and disclaimer"),
+    "HPND": ("permission", r"historical permission notice and disclaimer"),
     "ICU": ("icu", r"icu license"),
     "IJG": ("jpeg", r"independent jpeg group s? ?license"),
     "IPL-1.0": ("ibm", r"ibm public license(?: version 1 0)?"),
@@ -108,14 +112,14 @@ SENTENCES = {
     "BSD-2-Clause": ("redistributions", r"redistributions in binary form must reproduce the above copyright notice"),
     "BSD-3-Clause": ("endorse", r"may be used to endorse or promote products derived from this software"),
     "BSD-4-Clause": ("advertising", r"all advertising materials mentioning features or use of this software"),
-    "BSL-1.0": ("organization", r"permission is hereby granted free of charge to any person or organization"),
+    "BSL-1.0": ("permission", r"permission is hereby granted free of charge to any person or organization"),
     "CC0-1.0": ("waived", r"has waived all copyright and related or neighboring rights"),
     "EPL-2.0": ("eclipse", r"made available under the terms of the eclipse public license"),
     "GPL-2.0": ("either", r"foundation either version 2 of the license or(?: at your option)? any later version"),
     "GPL-3.0": ("either", r"foundation either version 3 of the license or(?: at your option)? any later version"),
-    "ISC": ("modify", r"permission to use copy modify and or distribute this software for any purpose"),
+    "ISC": ("permission", r"permission to use copy modify and or distribute this software for any purpose"),
     "LGPL-2.1": ("lesser", r"terms of the gnu lesser general public license as published"),
-    "MIT": ("hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    "MIT": ("permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
     "MPL-2.0": ("mozilla", r"this source code form is subject to the terms of the mozilla public license"),
     "OFL-1.1": ("font", r"this font software is licensed under the sil open font license"),
     "Unlicense": ("unencumbered", r"free and unencumbered software released into the public domain"),
@@ -156,7 +160,8 @@ def license_rules() -> list[Rule]:
     for label in creative:
         terms, version = label.removeprefix("CC-").rsplit("-", 1)
         spelled = " ".join(CC_WORDS[t] for t in terms.split("-"))
-        rules.append(Rule(label, 3, 0.9, "c", rf"(?:cc {_words(terms)}|creative commons {spelled}) {_words(version)}"))
+        rules.append(Rule(label, 3, 0.9, "cc by", rf"cc {_words(terms)} {_words(version)}"))
+        rules.append(Rule(label, 3, 0.9, "commons", rf"creative commons {spelled} {_words(version)}"))
     for label, pattern in SHORT.items():
         rules.append(Rule(label, 4, 0.7, "licen", rf"licen[sc]ed? (?:under )?(?:the )?(?:terms of )?(?:the )?{pattern}"))
     return rules

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,8 @@ from rollcall.llm.license_rules import BASE_PHRASES, Rule, license_rules
 #: What separates words: ASCII characters other than letters and digits.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: A text without any of these holds no licence notice, and only its words are counted.
-CUES = ("licen", "spdx", "permission", "redistributions", "misrepresented", "all copyright",
-        "wtfpl", "cc0", "cc by", "cc-by", "creative commons")
+#: What most signatures, and all of ``BASE_PHRASES``, hold.
+COMMON_CUE = "licen"
 OPEN, CLOSE = "\x01", "\x02"
 
 
@@ -27,6 +27,29 @@ def _rule_table(rules: list[Rule]) -> Column:
         for i, r in enumerate([*base, *rules])])
 
 
+def _cue(rule: Rule) -> str:
+    """What every notice of a rule holds: the common cue if the pattern cannot do without it, else the keyword."""
+    certain, groups = rule.pattern, 1
+    while groups:
+        certain, groups = re.subn(r"\([^()]*\)", ".", certain)
+    certain = re.sub(r"\[[^]]*\]|.[?*{]", ".", certain)
+    return COMMON_CUE if COMMON_CUE in certain and "|" not in certain else rule.keyword
+
+
+def _has_cue(lower: Column, rules: list[Rule]) -> Column:
+    """False for a text that no rule can match; only its words are counted.
+
+    The text is searched as it stands, so between the words of a cue any gap counts.
+    """
+    def holds(cue: str) -> Column:
+        first, *more = cue.split()
+        found = F.contains(lower, F.lit(first))
+        return found & F.rlike(lower, F.lit(GAP.join([first, *more]))) if more else found
+
+    cues = {_cue(r) for r in rules} - {COMMON_CUE}
+    return reduce(lambda a, b: a | b, map(holds, [COMMON_CUE, *sorted(cues, key=lambda c: (" " in c, c))]))
+
+
 def _word_count(text: Column) -> Column:
     inner = F.btrim(text, F.lit("".join(chr(c) for c in range(128) if not chr(c).isalnum())))
     return F.when(inner == "", 0).otherwise(F.size(F.split(inner, GAP))).cast("long")
@@ -72,9 +95,9 @@ def find_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None
     one projection over the scan: there is no shuffle.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    cued = reduce(lambda a, b: a | b, [F.contains(F.col("_lower"), F.lit(cue)) for cue in CUES])
-    words = F.when(cued, F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(value, UPPER, LOWER), GAP, " ")), F.lit(" ")))
-    table = _rule_table(license_rules() if rules is None else rules)
+    rules = license_rules() if rules is None else rules
+    words = F.when(_has_cue(F.col("_lower"), rules), F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(value, UPPER, LOWER), GAP, " ")), F.lit(" ")))
+    table = _rule_table(rules)
     hits = lambda w: F.filter(table, lambda r: F.contains(w, r["keyword"]) & F.rlike(w, r["pattern"]))
     found = F.when(F.col("_words").isNotNull(),
                    F.array_sort(F.flatten(F.transform(hits(F.col("_words")), lambda r: _places(F.col("_words"), r)))))

@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import product
+from re import _parser as regex
 
 from tokenizers import Tokenizer
 
 from rollcall.llm.bpe import encode_and_decode
 from rollcall.llm.language import identify_languages, learn_languages
+from rollcall.llm.license_rules import license_rules
 from rollcall.llm.licenses import find_licenses, license_summary
 from rollcall.llm.personal_data import BASE_KINDS, find_personal_data, luhn
 from rollcall.llm.toxicity import learn, score_toxicity
@@ -38,6 +41,31 @@ def test_narrower_detection_gives_way(spark):
     assert [d.label for d in row.detections] == ["BSL-1.0", "BSL-1.0"]
 
 
+def _matches(pattern) -> list[str]:
+    """Every text that a parsed signature matches."""
+    def part(kind, value):
+        match str(kind):
+            case "LITERAL":
+                return [chr(value)]
+            case "IN":
+                return [chr(c) for _, c in value]
+            case "SUBPATTERN":
+                return _matches(value[-1])
+            case "BRANCH":
+                return [text for branch in value[1] for text in _matches(branch)]
+            case "MAX_REPEAT":
+                assert value[:2] == (0, 1)
+                return ["", *_matches(value[2])]
+    return ["".join(parts) for parts in product(*(part(*item) for item in pattern))]
+
+
+def test_every_rule_finds_its_own_notice(spark):
+    notices = [(rule.label, text) for rule in license_rules() for text in _matches(regex.parse(rule.pattern))]
+    docs = documents(spark, [(i, text.replace(" ", "_\n").upper(), "a") for i, (_, text) in enumerate(notices)])
+    found = {r.doc_id: {d.label for d in r.detections} for r in find_licenses(docs).collect()}
+    assert [notice for i, notice in enumerate(notices) if notice[0] not in found[i]] == []
+
+
 def test_tokens_equal_the_reference_library(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(file)
