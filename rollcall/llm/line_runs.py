@@ -64,8 +64,9 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40,
     A line of at least ``min_length`` code points (see :func:`line_key`) that at
     least ``min_docs`` documents hold stays in the largest ``doc_id`` only, at
     every place it has there.  A null or empty text is one empty line.  Rows
-    that repeat a ``doc_id`` count as one document; a null ``doc_id`` never keeps
-    a shared line that another document holds.  An empty table gives an empty
+    that repeat a ``doc_id`` count as one document, and each loses its own shared
+    lines only; a null ``doc_id`` never keeps a shared line that another document
+    holds.  An empty table gives an empty
     result.  The other columns of ``docs`` stay; those under the new names are
     replaced.
 
@@ -87,12 +88,15 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40,
     shared = staged(runs.shared(min_docs), "shared-lines")
     dropped = (placed.join(shared, ["hash", "check"])
                .where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
-               .groupBy(F.col("doc_id").alias("_in_doc")).agg(F.collect_set("place").alias("_places")))
+               .groupBy(F.col("doc_id").alias("_in_doc")).agg(F.collect_set(F.struct("place", "hash")).alias("_shared")))
+    # Other rows with the same id may have other lines at these places.
+    own_line = lambda s: s["hash"] == F.xxhash64(line_key(F.get("_lines", s["place"])))
+    places = F.transform(F.filter("_shared", own_line), lambda s: s["place"])
     every = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.array_join(F.transform(F.array_except(every, "_places"), lambda i: F.get("_lines", i)), "\n")
-    untouched = F.col("_places").isNull()
+    untouched = F.col("_shared").isNull()
     own = [F.col(f"`{c}`") if c != "text" else F.when(untouched, F.coalesce("text", F.lit(""))).otherwise(kept).alias("text")
            for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
-    return (docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_in_doc")), "left").withColumn("_lines", lines)
+    return (docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_in_doc")), "left").withColumn("_lines", lines).withColumn("_places", places)
             .select(*own, F.size("_lines").cast("long").alias("n_lines"),
                     F.when(untouched, 0).otherwise(F.size("_places")).cast("long").alias("n_dropped")))

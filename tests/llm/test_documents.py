@@ -29,6 +29,13 @@ def test_shared_lines_stay_in_the_last_document(spark):
     assert got[20].n_dropped == 2 and got[26].n_dropped == 0 and got[20].n_words == "x"
 
 
+def test_rows_with_one_id_lose_only_their_own_shared_lines(spark):
+    odd = [(20, "a\nb\nc\nd", "d"), (None, f"{LONG}\nfirst", "d"), (None, f"second\n{LONG}", "d")]
+    rows = drop_shared_lines(documents(spark, [*corpus(), *odd])).where("doc_id is null or doc_id = 20").collect()
+    got = {(r.doc_id, r.text, r.n_dropped) for r in rows}
+    assert got == {(20, "a\nb\nc\nd", 0), (20, f"{' '.join(words(20, 30))}\nshort", 2), (None, "first", 1), (None, "second", 1)}
+
+
 def test_runs_are_compacted_and_keep_their_counts(spark):
     runs = LineRuns(fanout=2)
     for batch in range(4):
