@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.vector_blocks import nearest, usable_vectors
+from rollcall.llm.vector_blocks import nearest, places_needed, usable_vectors
 
 
 def rotation(width: int, seed: int = 7) -> np.ndarray:
@@ -44,8 +44,9 @@ def coded_block_search(k: int, confidence: float):
             for i, estimate in enumerate(estimates, at):
                 error = confidence * query_lengths[i] * spread
                 possible = np.arange(len(ids))
-                if len(ids) > k + 1:
-                    reached = np.partition(estimate - error, -(k + 1))[-(k + 1)]
+                most = places_needed(k, ids, query_ids[i])
+                if len(ids) > most:
+                    reached = np.partition(estimate - error, -most)[-most]
                     possible = np.flatnonzero(estimate + error >= reached)
                 found.append((query_ids[i], ids[possible], (vectors[possible] * queries[i]).sum(axis=1)))
         return found

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.vector_blocks import nearest, usable_vectors
+from rollcall.llm.vector_blocks import nearest, places_needed, usable_vectors
 
 DIMENSIONS_A_STEP = 16
 QUERIES_AT_ONCE = 64
@@ -32,13 +32,14 @@ def branch_and_bound(k: int):
             first = group[:, :DIMENSIONS_A_STEP] @ columns[:DIMENSIONS_A_STEP]
             for i, query in enumerate(group):
                 alive, score = None, first[i]
+                most = places_needed(k, ids, query_ids[at + i])
                 for n, start in enumerate(steps):
                     if n:
                         block = columns[start:start + DIMENSIONS_A_STEP]
                         score = score + query[start:start + DIMENSIONS_A_STEP] @ (block if alive is None else block[:, alive])
                     room = query_left[n][at + i] * (left[n] if alive is None else left[n][alive])
-                    if len(score) > k + 1:  # the query itself may be among them
-                        reached = np.partition(score - room, -(k + 1))[-(k + 1)]
+                    if len(score) > most:
+                        reached = np.partition(score - room, -most)[-most]
                         # Bounds are rounded; a candidate is dropped only when it is clearly below.
                         stays = np.flatnonzero(score + room >= reached - 1e-9 * (1 + abs(reached)))
                         if len(stays) < 0.7 * len(score) or n == len(steps) - 1:
@@ -58,7 +59,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
     that are null or hold null or non-finite components take no part; shorter
     vectors count as filled with zeros.  With fewer than k candidates all are
     returned, and an empty table gives an empty result.  Rows that repeat an id
-    are candidates of their own.  Sums are exact up to 2^53.
+    are candidates of their own, but are searched for once.  Sums are exact up to 2^53.
     """
     rows = usable_vectors(vectors, id_column, vector).withColumn(
         "vector", F.transform("vector", lambda x: F.floor(x * scale).cast("double")))

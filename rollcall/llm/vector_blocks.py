@@ -30,12 +30,18 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def places_needed(k: int, ids: np.ndarray, query: int) -> int:
+    """How many of a block's best to keep, so that ``k`` are left without the rows of the query's own id."""
+    return k + max(1, np.count_nonzero(ids == query))
+
+
 def nearest(candidates: DataFrame, is_query, k: int, score_type: str,
             search: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[tuple]]) -> DataFrame:
     """The ``k`` best candidates of every query: (query_id, rank, vec_id, score).
 
     ``candidates`` has (id, vector); rows for which ``is_query`` holds are also
-    the queries.  Both sides are dealt into blocks of bounded size, and
+    the queries.  An id is searched once, with the smallest of its vectors, and
+    none of its rows is a result.  Both sides are dealt into blocks of bounded size, and
     ``search(query ids, queries, ids, vectors)`` returns (query_id, ids, scores)
     with at least the k best of one block, so each task holds two blocks and
     passes on k rows a query.
@@ -44,7 +50,8 @@ def nearest(candidates: DataFrame, is_query, k: int, score_type: str,
     rows, columns = math.ceil(n_queries / QUERIES_A_BLOCK) or 1, math.ceil(n / VECTORS_A_BLOCK) or 1
     block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    left = candidates.where(is_query).withColumn("column", every(columns)).withColumn("row", block(rows))
+    queries = candidates.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
+    left = queries.withColumn("column", every(columns)).withColumn("row", block(rows))
     right = candidates.withColumn("row", every(rows)).withColumn("column", block(columns))
     kind = pa.int64() if score_type == "long" else pa.float64()
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", kind)])

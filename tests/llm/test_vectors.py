@@ -44,6 +44,15 @@ def test_coded_search_finds_the_nearest(spark, monkeypatch):
     assert all(abs(r.score - data[r.query_id] @ data[r.vec_id]) < 1e-9 for r in rows)
 
 
+def test_a_repeated_query_gets_k_other_neighbours(spark):
+    data = np.random.default_rng(3).integers(-9, 9, (60, 16)).astype(float)
+    data[0] *= 5
+    vectors = spark.createDataFrame([(i, data[i].tolist(), "x") for i in [0] * 6 + list(range(1, 60))], SCHEMA)
+    expected = [(n, i) for n, (i, _) in enumerate(_best(data @ data[0], 0, 4), 1)]
+    for found in (exact_top_k(vectors, F.col("id") == 0, k=4), approximate_top_k(vectors, F.col("id") == 0, k=4, confidence=4)):
+        assert [(r["rank"], r.vec_id) for r in found.orderBy("rank").collect()] == expected
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], "x"), (1, [2.0], "x"), (2, [0.0, 0.0], "x")], SCHEMA)
     every = F.col("id") % 20 == 0
