@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.bpe import encode_and_decode
 from rollcall.llm.coded_search import approximate_top_k
+from rollcall.llm.collocations import collocations
 from rollcall.llm.exact_search import exact_top_k
 from rollcall.llm.language import identify_languages, learn_languages
 from rollcall.llm.licenses import license_summary
@@ -16,10 +17,13 @@ from rollcall.llm.line_runs import drop_shared_lines
 from rollcall.llm.mixing import mix_sources
 from rollcall.llm.ngram_join import ngram_components
 from rollcall.llm.personal_data import personal_data_summary
+from rollcall.llm.token_counts import count_tokens
 from rollcall.llm.toxicity import learn, score_toxicity
 
 #: The vocabulary file that texts are encoded with, in the folder named by TOKENIZER_DIR.
 VOCABULARY = "word_bpe_49k.json"
+#: The piece model that tokens are counted with, in the same folder.
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,3 +98,18 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every web page, with letter statistics learned from the documents."""
     model = learn_languages(_table(spark, root, "documents").select("doc_id", "text", "lang"))
     return identify_languages(_table(spark, root, "pages"), *model)
+
+
+def token_counts(spark: SparkSession, root: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more tokens than ``limit``."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)).select(
+        "doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 firmest phrases of each language."""
+    return collocations(_table(spark, root, "documents")).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", F.col("n").alias("a"), F.col("n_left").alias("l"),
+        F.col("n_right").alias("r"), F.col("n_words").alias("n"), "score")
