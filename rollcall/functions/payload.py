@@ -66,11 +66,12 @@ def failure_reason(valid, is_object, attachments, as_array) -> Column:
             .when(bad_attachments, F.lit(REASON_ATTACHMENTS)))
 
 
+def string_member(parsed, path: str) -> Column:
+    """The value at ``path`` when it is a JSON string, else null."""
+    value = F.variant_get(_col(parsed), path, "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def attachment_texts(as_array) -> Column:
     """The ``text`` of each attachment when it is a JSON string, else null."""
-    def text_of(element: Column) -> Column:
-        value = F.variant_get(element, "$.text", "variant")
-        return F.when(F.schema_of_variant(value) == "STRING",
-                      F.variant_get(value, "$", "string"))
-
-    return F.transform(_col(as_array), text_of)
+    return F.transform(_col(as_array), lambda element: string_member(element, "$.text"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.payload import (
-    attachment_texts, failure_reason, parse, payload_shape,
+    attachment_texts, failure_reason, parse, payload_shape, string_member,
 )
 from rollcall.functions.text import (
     DELIMITER, MERGE_WORDS, author_of, clean_authors, is_merge, java_trim, keyword_gate,
@@ -35,7 +35,7 @@ def decoded_rows(rows: DataFrame) -> DataFrame:
     shaped = parsed.select(*keep, "gated", "_v",
                            *[c.alias(f"_{k}") for k, c in shape.items()])
     reason = failure_reason("_valid", "_is_object", "_attachments", "_as_array")
-    head = F.when(F.col("_is_object"), F.try_variant_get(F.col("_v"), "$[0].text", "string"))
+    head = F.when(F.col("_is_object"), string_member(F.col("_v"), "$[0].text"))
     with_reason = shaped.select(*keep, "gated", "_as_array",
                                 F.when(F.col("gated"), reason).alias("reason"),
                                 head.alias("head_text"))

@@ -42,6 +42,18 @@ def earliest_arrival(rows: DataFrame, tie_breaks=(), extra_aggs=None,
             .select("msg_id", *[F.col(f"_best.{c}").alias(c) for c in others], *extra_aggs))
 
 
+def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose ``msg_id`` is not in ``stored``.
+
+    Ids grow with time, so new rows span a short range of them.  The range is
+    looked up first and only stored rows within it are read: Parquet files and
+    row groups of other ranges are skipped by their statistics.
+    """
+    low, high = rows.agg(F.min("msg_id"), F.max("msg_id")).first()
+    near = stored.where(F.col("msg_id").between(low, high)).select("msg_id")
+    return rows.join(near, "msg_id", "left_anti")
+
+
 def landed_frames(rows: DataFrame) -> DataFrame:
     """One row per frame with its copy count.
 
