@@ -82,3 +82,9 @@ def line_authors_all(text, words=MERGE_WORDS, delimiter: str = DELIMITER) -> Col
 def clean_authors(text, words=MERGE_WORDS, delimiter: str = DELIMITER) -> Column:
     """Distinct authors of one attachment text; null for a null text."""
     return F.array_distinct(line_authors_all(text, words, delimiter))
+
+
+def merge_authors(text, words=MERGE_WORDS, delimiter: str = DELIMITER) -> Column:
+    """Distinct authors of the merge lines of a text, which :func:`clean_authors` leaves out."""
+    merges = F.filter(split_lines(text), lambda l: is_merge(l, words) & l.contains(delimiter))
+    return F.array_distinct(F.array_remove(F.transform(merges, lambda l: author_of(l, delimiter)), ""))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import keyword_gate, line_authors_all
 from rollcall.functions.time import DAY, MONDAY_OFFSET, WEEK, utc_instant, window_range, window_start
 from rollcall.operators import activity as act
-from rollcall.operators import extract, frames, history, identity, quality
+from rollcall.operators import evidence, extract, frames, history, identity, quality
 from rollcall.operators import approx as apx
 from rollcall.plans import report as rep
 from rollcall.jobs.runtime import job
@@ -19,6 +19,7 @@ from rollcall.sinks import frames as frame_sink
 from rollcall.sinks import report as report_sink
 from rollcall.sinks import roster as roster_sink
 from rollcall.sources import messages, tables
+from rollcall.sources.text_files import read_alias_file, read_roster_file
 
 
 # ---------------------------------------------------------------- sources
@@ -326,6 +327,21 @@ def publish(spark: SparkSession, a: rep.Activity, out: str, start: str | None =
     return report
 
 
+@job
+def report_from_text_files(spark: SparkSession, root: str, alias_file: str, roster_file: str,
+                           out: str | None = None) -> DataFrame:
+    """The daily report steered by an alias file and a roster file: ``window_start, name``.
+
+    Only the frames come from ``root``.  Invalid alias lines are skipped, and without
+    a roster file the roster starts empty.  Texts and roster are written as by
+    :func:`daily_report`.
+    """
+    a = rep.build_activity(tables.Inputs(tables.read_chat_frames(spark, root), read_alias_file(spark, alias_file),
+                                         read_roster_file(spark, roster_file)))
+    publish(spark, a, out or run_dir(spark, "report_from_text_files"))
+    return rep.absences(a)
+
+
 @job
 def report_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the report texts, one output per label, and read them back."""
@@ -482,6 +498,13 @@ def alias_suggestions(spark: SparkSession, root: str) -> DataFrame:
         extract.pushed_authors(tables.read_chat_frames(spark, root)), _aliases(spark, root))
 
 
+@job
+def absence_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Signs that people reported absent did commit, and why the report missed them."""
+    signs = evidence.author_signs(tables.read_chat_frames(spark, root)).checkpoint(eager=True)
+    return evidence.absence_evidence(signs, _aliases(spark, root), roster_scan(spark, root))
+
+
 @job
 def feed_outages(spark: SparkSession, root: str) -> DataFrame:
     """The longest stretch without any frame that touches each UTC day."""

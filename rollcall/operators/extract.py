@@ -21,8 +21,9 @@ from rollcall.operators.frames import earliest_arrival
 
 
 def decoded_rows(rows: DataFrame) -> DataFrame:
-    """Every row with ``gated`` and, for gated rows, ``malformed``, ``reason``, ``texts``
-    and ``head_text`` (the top-level ``text`` of the notification, when a string).
+    """Every row with ``gated`` and, for gated rows, ``malformed``, ``reason``, ``texts``,
+    ``head_text`` (the top-level ``text`` of the notification, when a string) and
+    ``edited_texts`` (the texts of the notification that an edit encloses as ``message``).
 
     Rows that fail the gate keep null decode columns.  Each step is its own
     projection over the previous one's columns, so the text is parsed once
@@ -36,13 +37,14 @@ def decoded_rows(rows: DataFrame) -> DataFrame:
                            *[c.alias(f"_{k}") for k, c in shape.items()])
     reason = failure_reason("_valid", "_is_object", "_attachments", "_as_array")
     head = F.when(F.col("_is_object"), string_member(F.col("_v"), "$[0].text"))
-    with_reason = shaped.select(*keep, "gated", "_as_array",
+    edited = F.when(F.col("_is_object"), F.try_variant_get(F.col("_v"), "$[0].message.attachments", "array<variant>"))
+    with_reason = shaped.select(*keep, "gated", "_as_array", edited.alias("_edited"),
                                 F.when(F.col("gated"), reason).alias("reason"),
                                 head.alias("head_text"))
     malformed = F.when(F.col("gated"), F.col("reason").isNotNull())
     texts = F.when(F.col("gated") & F.col("reason").isNull(), attachment_texts("_as_array"))
     return with_reason.select(*keep, "gated", malformed.alias("malformed"), "reason",
-                              texts.alias("texts"), "head_text")
+                              texts.alias("texts"), "head_text", attachment_texts("_edited").alias("edited_texts"))
 
 
 def first_commit_arrivals(rows: DataFrame, payload) -> DataFrame:

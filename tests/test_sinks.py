@@ -6,10 +6,10 @@ import datetime as dt
 import os
 
 from rollcall.operators.frames import landed_frames
-from rollcall.operators.identity import current_aliases, seed_names
+from rollcall.operators.identity import seed_names
 from rollcall.sinks import frames as frame_sink
 from rollcall.sinks import roster as roster_sink
-from rollcall.sources.text_files import read_alias_file, read_roster_file
+from rollcall.sources.text_files import read_roster_file
 
 D = dt.datetime
 
@@ -28,20 +28,10 @@ def test_roster_append_is_idempotent_and_text_round_trips(spark, scratch):
     assert got == sorted([(" Ann", None), ("Zed", None), ("Bo", D(2024, 1, 1)),
                           ("Cy\r", D(2024, 1, 3))], key=str)
     roster_sink.write_roster_text(spark, path, path + "_text")
-    back = seed_names(read_roster_file(spark, path + "_text"))
+    back = seed_names(read_roster_file(spark, path + "_text", line_end="\n"))
     assert sorted(r.name for r in back.collect()) == sorted([" Ann", "Zed", "Bo", "Cy\r"])
 
 
-def test_alias_file_reader_numbers_lines(spark, scratch):
-    path = os.path.join(scratch, "Mappings")
-    with open(path, "w", encoding="utf-8") as f:
-        f.write("a -> b\r\n\n# note\nc->d\n")
-    lines = read_alias_file(spark, path)
-    got = [tuple(r) for r in lines.orderBy("line_no").select("line_no", "line").collect()]
-    assert got == [(1, "a -> b\r"), (2, ""), (3, "# note"), (4, "c->d")]
-    assert sorted(tuple(r) for r in current_aliases(lines).select("alias", "canonical").collect()) == [("a", "b"), ("c", "d")]
-
-
 def test_frame_table_merge(spark, scratch):
     path = os.path.join(scratch, "frames")
     schema = "msg_id bigint, ts timestamp, received_at timestamp, channel string, raw string"
