@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from rollcall.functions.text import keyword_gate, line_authors_all
 from rollcall.functions.time import DAY, MONDAY_OFFSET, WEEK, utc_instant, window_range, window_start
 from rollcall.operators import activity as act
+from rollcall.operators import attendance
 from rollcall.operators import evidence, extract, frames, history, identity, quality
 from rollcall.operators import approx as apx
 from rollcall.plans import report as rep
 from rollcall.jobs.runtime import job
 from rollcall.session import run_dir
+from rollcall.sinks import alias_log
 from rollcall.sinks import frames as frame_sink
 from rollcall.sinks import report as report_sink
 from rollcall.sinks import roster as roster_sink
@@ -126,6 +128,20 @@ def alias_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     return identity.snapshot_changes(tables.read_alias_lines(spark, root))
 
 
+@job
+def alias_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The alias file's history as intervals, kept as a log of changes at ``out``.
+
+    Copies that the log does not hold yet are taken in one after the other, each
+    compared with the log alone.
+    """
+    lines = tables.read_alias_lines(spark, root)
+    log = alias_log.AliasLog(spark, os.path.join(out or run_dir(spark, "alias_history"), "alias_changes"))
+    for taken_at in log.missing(lines):
+        log.take_in(lines, taken_at)
+    return identity.intervals_of(log.changes())
+
+
 @job
 def alias_chains(spark: SparkSession, root: str) -> DataFrame:
     return identity.alias_chains(_aliases(spark, root))
@@ -580,6 +596,19 @@ def report_body(spark: SparkSession, root: str) -> DataFrame:
     return rep.daily_report(_activity(spark, root)).select("window_start", "body")
 
 
+@job
+def report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily report as numbered lines, however long it is."""
+    return rep.numbered_lines(_activity(spark, root))
+
+
+@job
+def absence_by_range(spark: SparkSession, root: str) -> DataFrame:
+    """For every span of report days, how many people made no commit in it."""
+    a = _activity(spark, root)
+    return attendance.absences_by_span(a.folks, a.windows)
+
+
 @job
 def report_label(spark: SparkSession, root: str) -> DataFrame:
     """The label of every daily report."""

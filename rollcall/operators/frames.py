@@ -50,8 +50,12 @@ def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     row groups of other ranges are skipped by their statistics.
     """
     low, high = rows.agg(F.min("msg_id"), F.max("msg_id")).first()
-    near = stored.where(F.col("msg_id").between(low, high)).select("msg_id")
-    return rows.join(near, "msg_id", "left_anti")
+    return rows.join(ids_between(stored, low, high), "msg_id", "left_anti")
+
+
+def ids_between(stored: DataFrame, low: int | None, high: int | None) -> DataFrame:
+    """The stored ``msg_id`` from ``low`` to ``high``; none when there is no range."""
+    return stored.where(F.col("msg_id").between(F.lit(low).cast("bigint"), F.lit(high).cast("bigint"))).select("msg_id")
 
 
 def landed_frames(rows: DataFrame) -> DataFrame:

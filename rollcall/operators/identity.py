@@ -12,7 +12,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,53 @@ def resolve(df: DataFrame, aliases: DataFrame, author: str = "author",
     return joined.withColumn(name, F.when(resolved != "", resolved)).drop("_alias", "_canonical")
 
 
+def alias_intervals(alias_lines: DataFrame) -> DataFrame:
+    """The alias file's history: ``alias, canonical, valid_from, valid_to``.
+
+    One row per longest run of copies that give an alias the same canonical;
+    ``valid_to`` is when the next copy was taken, null while the last one still
+    holds it.  The table grows with the changes of the file, not with its copies.
+    """
+    order = Window.orderBy("taken_at")
+    copies = alias_lines.select("taken_at").distinct().select(
+        "taken_at", F.row_number().over(order).alias("copy"), F.lead("taken_at").over(order).alias("next_at"))
+    maps = latest_aliases(alias_scan(alias_lines), by=["taken_at"]).join(copies, "taken_at")
+    # Along a run, the copy's number and the row's number rise together.
+    run = F.col("copy") - F.row_number().over(Window.partitionBy("alias", "canonical").orderBy("copy"))
+    return (maps.withColumn("run", run).groupBy("alias", "canonical", "run")
+            .agg(F.min("taken_at").alias("valid_from"), F.max_by("next_at", "copy").alias("valid_to")).drop("run"))
+
+
+def intervals_of(changes: DataFrame) -> DataFrame:
+    """Intervals as in :func:`alias_intervals` from a log of changes.
+
+    ``changes`` has ``alias, canonical, gone, valid_from``; an interval ends where the
+    alias's next change begins.
+    """
+    following = F.lead("valid_from").over(Window.partitionBy("alias").orderBy("valid_from"))
+    return changes.withColumn("valid_to", following).where("not gone").select("alias", "canonical", "valid_from", "valid_to")
+
+
+def alias_file_changes(copy: DataFrame, intervals: DataFrame) -> DataFrame:
+    """What one more copy of the alias file changes: ``alias, canonical, gone, valid_from``.
+
+    ``intervals`` is the history up to the copy before; only those still open count.
+    """
+    new = latest_aliases(alias_scan(copy)).withColumnRenamed("canonical", "now")
+    old = intervals.where("valid_to is null").select("alias", F.col("canonical").alias("before"))
+    taken_at = copy.agg(F.max("taken_at")).scalar()
+    return (new.join(old, "alias", "full_outer").where(~F.col("now").eqNullSafe(F.col("before")))
+            .select("alias", F.col("now").alias("canonical"), F.col("now").isNull().alias("gone"), taken_at.alias("valid_from")))
+
+
+def resolve_as_of(df: DataFrame, intervals: DataFrame, at: str) -> DataFrame:
+    """As :func:`resolve`, with the aliases in force at each row's time ``at``."""
+    valid = (F.col("valid_from") <= F.col(at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col(at)))
+    joined = df.join(intervals, (F.col("author") == F.col("alias")) & valid, "left")
+    name = F.coalesce("canonical", "author")
+    return joined.select(*df.columns, F.when(name != "", name).alias("name"))
+
+
 def seed_names(roster_lines: DataFrame) -> DataFrame:
     """Distinct non-blank roster lines, untrimmed, as ``name``."""
     return (roster_lines.where(java_trim("line") != "")

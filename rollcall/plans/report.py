@@ -10,15 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import DAY, report_label, utc_instant, window_range, window_start
 from rollcall.operators import activity as act
 from rollcall.operators.extract import attachment_authors
-from rollcall.operators.identity import (
-    alias_scan, current_aliases, latest_aliases, seed_names,
-)
+from rollcall.operators.identity import alias_intervals, current_aliases, resolve_as_of, seed_names
 from rollcall.sources.tables import Inputs
 
 
@@ -34,22 +32,15 @@ class Activity:
     offset: int
 
 
-def aliases_as_of(authors: DataFrame, alias_lines: DataFrame, duration: int = DAY) -> tuple:
-    """Attach to each window the alias copy in force when it closes.
+def names_as_of(authors: DataFrame, alias_lines: DataFrame, duration: int = DAY) -> DataFrame:
+    """Resolve window authors with the aliases in force when their window closes.
 
-    Returns ``(authors with copy_at, per-copy dictionaries)``; the copy of a
-    window is the one with the greatest ``taken_at`` not later than the
-    window's end.  The list of copies is short (one entry per snapshot), so
-    it travels as a scalar array.
+    That is the copy of the alias file with the greatest ``taken_at`` not later
+    than the window's end.
     """
-    copies = alias_lines.agg(F.array_sort(F.collect_set("taken_at"))).scalar()
-    end = F.col("window_start") + F.expr(f"INTERVAL {duration} SECONDS")
-    last_copy = F.try_element_at(F.filter("_copies", lambda t: t <= end), F.lit(-1))
-    with_copy = (authors.withColumn("_copies", copies)
-                 .withColumn("copy_at", last_copy).drop("_copies"))
-    dictionaries = latest_aliases(alias_scan(alias_lines), by=["taken_at"]) \
-        .withColumnRenamed("taken_at", "copy_at")
-    return with_copy, dictionaries
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(duration * 1_000_000))
+    return (resolve_as_of(authors.withColumn("_end", end), alias_intervals(alias_lines), "_end")
+            .select("window_start", "name").distinct())
 
 
 def build_activity(inputs: Inputs, duration: int = DAY, offset: int = 0,
@@ -74,8 +65,7 @@ def build_activity(inputs: Inputs, duration: int = DAY, offset: int = 0,
     else:
         authors = _arrival_authors(frames, duration, offset)
     if alias_history:
-        with_copy, dictionaries = aliases_as_of(authors, inputs.alias_lines, duration)
-        names = act.window_names(with_copy, dictionaries, on=["copy_at"])
+        names = names_as_of(authors, inputs.alias_lines, duration)
     else:
         names = act.window_names(authors, current_aliases(inputs.alias_lines))
     if materialize:
@@ -118,6 +108,24 @@ def daily_report(a: Activity) -> DataFrame:
     return render(a)
 
 
+def numbered_lines(a: Activity) -> DataFrame:
+    """The report as lines: ``window_start, label, line_no, name``, names in order.
+
+    Absences are sorted into pieces by ranges of window and name; a line's number
+    is its place in its piece plus the lines of the window in earlier pieces.  So
+    a window of any length is spread over many tasks.
+    """
+    pieces = (absences(a).repartitionByRange("window_start", "name")
+              .select("window_start", "name", F.spark_partition_id().alias("piece")).checkpoint(eager=True))
+    earlier = Window.partitionBy("window_start").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pieces.groupBy("window_start", "piece").agg(F.count(F.lit(1)).alias("n"))
+    before = sizes.select("window_start", "piece", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("window_start", "piece").orderBy("name"))
+    return (pieces.withColumn("place", place).join(before, ["window_start", "piece"])
+            .select("window_start", report_label("window_start", a.duration).alias("label"),
+                    (F.col("before") + F.col("place")).alias("line_no"), "name"))
+
+
 def silent_windows(a: Activity) -> DataFrame:
     """Windows strictly between the first and last report window that are silent."""
     one = a.names.sparkSession.range(1).select(a.windows.alias("_w"))

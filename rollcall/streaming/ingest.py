@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.time import utc_date
-from rollcall.operators.frames import earliest_arrival
+from rollcall.operators.frames import earliest_arrival, not_stored
 from rollcall.operators.quality import daily_counts
 from rollcall.sinks.frames import read_frame_table
 
@@ -21,13 +21,14 @@ def land_batch(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Append the frames of one micro-batch whose ``msg_id`` is not landed yet.
 
     Within the batch the earliest arrival of a ``msg_id`` wins; against the
-    table, the row already landed wins.  Replaying a batch appends nothing.
+    table, the row already landed wins.  Replaying a batch appends nothing.  Of
+    the table only files whose ids come near the batch's are read.
     """
     cols = batch.select("msg_id", "ts", "received_at", "channel", "raw")
     first = earliest_arrival(cols, [F.col("raw").isNull(), F.col("raw")])
     landed = read_frame_table(spark, path)
     if landed is not None:
-        first = first.join(landed.select("msg_id"), "msg_id", "left_anti")
+        first = not_stored(first, landed)
     (first.withColumn("day", utc_date("ts")).hint("rebalance", "day").write.mode("append")
      .partitionBy("day").parquet(path))
 
