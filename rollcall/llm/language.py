@@ -22,7 +22,27 @@ BUCKETS = 1 << 15
 TRIGRAM_WEIGHT = 0.2
 #: Pages of its parent that a host's or suffix's own prior starts with.
 PRIOR_PAGES = 10.0
-MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+OPENING = re.compile(r"<(?:(script|style)\b|(!--))?", re.I)
+#: What ends each kind of markup; a plain tag ends at the next bracket.
+CLOSING = {"script": re.compile(r"</script\s*>", re.I), "style": re.compile(r"</style\s*>", re.I), "!--": re.compile("-->"), "": re.compile(">")}
+
+
+def without_markup(html: str) -> str:
+    """A page's text, with a blank for every tag, comment, script and style sheet.
+
+    A script, style sheet or comment that never ends loses its opening tag only.
+    The last end of each kind is looked up first, so no search runs to the end of
+    the page in vain and time follows the page's length.
+    """
+    last = {kind: max((m.start() for m in ends.finditer(html)), default=-1) for kind, ends in CLOSING.items()}
+    parts, at = [], 0
+    while m := OPENING.search(html, at):
+        kind = next((k for k in ((m[1] or m[2] or "").lower(), "") if last[k] >= m.end()), None)
+        if kind is None:
+            break
+        parts.append(html[at:m.start()])
+        at = CLOSING[kind].search(html, m.end()).end()
+    return " ".join([*parts, html[at:]])
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -63,32 +83,41 @@ def _each(n: int, value) -> Column:
     return F.array(*[value(i) for i in range(n)])
 
 
+def _host() -> Column:
+    return F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit("")))
+
+
+def _declared() -> Column:
+    """The language that a page's first tag names."""
+    return F.lower(F.coalesce(F.regexp_extract("html", r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", 1), F.lit("")))
+
+
 def identify_languages(pages: DataFrame, languages: list[str], table: np.ndarray) -> DataFrame:
     """The language of every page: (page_id, language, probability, text_language, declared, host).
 
     ``pages`` has (page_id, url, html).  A null or empty page has no text
     evidence and follows its declaration and its host; a page with neither
     follows all pages.  Null and odd addresses share one host.  Repeated rows
-    get equal results, and an empty table an empty one.  Priors come from
+    get equal results, and an empty table an empty one.  If no language was learned,
+    every page's language is null.  Priors come from
     grouped sums over all pages; a host with many pages is summed in parts first.
     """
     n = len(languages)
     if not n:
-        raise ValueError("no language was learned")
+        nothing = [F.lit(None).cast(kind).alias(c) for c, kind in (("language", "string"), ("probability", "double"), ("text_language", "string"))]
+        return pages.select("page_id", *nothing, _declared().alias("declared"), _host().alias("host"))
 
     def start():
         def run(htmls: list[str]) -> tuple[list[np.ndarray]]:
             out = []
             for html in htmls:
-                found = table[trigrams(" ".join(MARKUP.sub(" ", html).split()))].sum(axis=0) * TRIGRAM_WEIGHT
+                found = table[trigrams(" ".join(without_markup(html).split()))].sum(axis=0) * TRIGRAM_WEIGHT
                 p = np.exp(found - found.max())
                 out.append(p / p.sum())
             return (out,)
         return run
 
-    host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1), F.lit("")))
-    declared = F.lower(F.coalesce(F.regexp_extract("html", r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]+)", 1), F.lit("")))
-    read = pages.select("page_id", host.alias("host"), declared.alias("declared"), "html")
+    read = pages.select("page_id", _host().alias("host"), _declared().alias("declared"), "html")
     scored = staged(with_text_columns(read, "html", {"by_text": "array<double>"}, start).drop("html")
                     .withColumn("suffix", F.substring_index("host", ".", -1)), "page-languages")
     sums = lambda c: _each(n, lambda i: F.sum(F.get(c, F.lit(i)))).alias("sums")

@@ -1,7 +1,8 @@
 """Find personal data by expanding anchors.
 
 One pass of an Aho-Corasick automaton finds the anchors: at-signs, plus signs,
-digits, URL schemes and words that announce an identifier.  A parser for each
+digits, URL schemes, words that announce an identifier or a secret, and the
+beginnings that some services give their keys.  A parser for each
 kind then expands its anchor to both sides and validates what it finds.
 """
 
@@ -17,10 +18,11 @@ from rollcall.llm.rowwise import with_text_columns
 
 #: In the order in which spans are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
-EXTRA_KINDS = ("account", "credential")
+EXTRA_KINDS = ("account", "credential", "secret")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NUMBER = re.compile(r"[0-9]+")
+DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 FOUR_PARTS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])+")
 DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -28,12 +30,26 @@ IBAN = re.compile(r"[ :#=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z
 ACCOUNT = re.compile(r"(?: ?(?:no|number|nr))?[.:# =]{1,3}([0-9][0-9-]{5,17}[0-9])(?![0-9])", re.I)
 USERINFO = re.compile(r"[A-Za-z0-9._~%-]+:[^\s/@]+@(?=[A-Za-z0-9-])")
 ACCOUNT_CUES = ("account", "Account", "acct", "Acct", "konto", "Konto", "cuenta", "Cuenta", "compte", "Compte")
+#: What names a secret, and what a name may continue with before its value: ``token_2 = "..."``.
+SECRET_CUES = ("token", "secret", "password", "passwd", "pwd", "api_key", "api-key", "apikey", "api key", "access_key", "private_key")
+SECRET = re.compile(r"""[A-Za-z0-9_-]{0,20}["']?[ \t]{0,3}(?:=>?|:=?)[ \t]{0,3}["']?([A-Za-z0-9+/_.~$!%^&*=-]{8,512})""")
+#: Keys that show what they are by how they begin.
+KEY_FORMS = {
+    "AKIA": re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"),
+    "ghp_": re.compile(r"ghp_[0-9A-Za-z]{36}"),
+    "xoxb-": re.compile(r"xoxb-[0-9A-Za-z-]{20,200}"),
+    "sk_live_": re.compile(r"sk_live_[0-9A-Za-z]{16,200}"),
+    "eyJ": re.compile(r"eyJ[0-9A-Za-z_-]{8,4096}\.[0-9A-Za-z_-]{8,4096}\.[0-9A-Za-z_-]{8,1024}"),
+    "-----BEGIN ": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[0-9A-Za-z+/=\s]{0,20000}(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
+}
 
 
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for word, kind in [("@", "at"), ("+", "plus"), ("://", "scheme"), *((d, "digit") for d in "0123456789"),
-                       *((cue, "account") for cue in ACCOUNT_CUES), ("IBAN", "iban"), ("iban", "iban")]:
+                       *((cue, "account") for cue in ACCOUNT_CUES), ("IBAN", "iban"), ("iban", "iban"),
+                       *((form, "secret") for cue in SECRET_CUES for form in (cue, cue.capitalize(), cue.upper())),
+                       *((beginning, "key") for beginning in KEY_FORMS)]:
         found.add_word(word, (kind, len(word)))
     found.make_automaton()
     return found
@@ -50,6 +66,11 @@ def _iban_valid(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def _is_secret(value: str) -> bool:
+    """True for a value that is no plain word or number."""
+    return bool(DIGIT.search(value) and LETTER.search(value))
+
+
 def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all personal data in ``text``, in code points."""
     spans: dict[str, list[tuple[int, int]]] = {k: [] for k in (*BASE_KINDS, *EXTRA_KINDS)}
@@ -59,7 +80,8 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
         if cue == "digit":
             if at >= free["ip"] and (m := FOUR_PARTS.match(text, at)):
                 free["ip"] = m.end()
-                if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+                parts = [p.lstrip("0") for p in m[0].split(".")]
+                if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
                     spans["ip"].append(m.span())
             elif at >= free["ip"]:  # nor does a match start at this number's other digits
                 free["ip"] = NUMBER.match(text, at).end()
@@ -86,6 +108,15 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
         elif cue == "account":
             if m := ACCOUNT.match(text, last + 1):
                 spans["account"].append(m.span(1))
+        elif cue == "secret":
+            if at >= free["secret"] and (m := SECRET.match(text, last + 1)) and _is_secret(m[1]):
+                free["secret"] = m.end()
+                spans["secret"].append(m.span(1))
+        elif cue == "key":
+            inside_word = at > 0 and text[at - 1].isalnum()
+            if not inside_word and at >= free["secret"] and (m := KEY_FORMS[text[at:last + 1]].match(text, at)):
+                free["secret"] = m.end()
+                spans["secret"].append(m.span())
         elif m := IBAN.match(text, last + 1):
             if _iban_valid(m[1].replace(" ", "")):
                 spans["account"].append(m.span(1))
@@ -95,8 +126,8 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``personal_data``: an array of (kind, start, stop) in code points, stop exclusive.
 
-    Kinds are email, ip, card, phone, account (bank accounts after a cue word)
-    and credential (user and password in a URL).  A null or empty text has no
+    Kinds are email, ip, card, phone, account (bank accounts after a cue word),
+    credential (user and password in a URL) and secret (keys, tokens and passwords).  A null or empty text has no
     spans.  Rows are handled one by one, so repeated rows get equal results and
     an empty table an empty one; a column named ``personal_data`` is replaced.
     """
@@ -110,10 +141,10 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def personal_data_summary(docs: DataFrame) -> DataFrame:
-    """One row per document: counts by kind, a digest of the four common kinds and all spans as text."""
+    """One row per document: counts by kind, a digest of the first four kinds and all spans as text."""
     found = find_personal_data(docs.select("doc_id", "text"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
     count = lambda kind: F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = F.filter("personal_data", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(listed(base), 256).alias("base_sha256"),
-                        listed(F.col("personal_data")).alias("spans"))
+                        listed(F.col("personal_data")).alias("spans"), *map(count, EXTRA_KINDS))

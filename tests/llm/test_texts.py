@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from itertools import product
 from re import _parser as regex
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rollcall.llm.bpe import encode_and_decode
-from rollcall.llm.language import identify_languages, learn_languages
+from rollcall.llm.language import identify_languages, learn_languages, without_markup
 from rollcall.llm.license_rules import license_rules
 from rollcall.llm.licenses import find_licenses, license_summary
-from rollcall.llm.personal_data import BASE_KINDS, find_personal_data, luhn
+from rollcall.llm.personal_data import BASE_KINDS, find_personal_data, luhn, personal_data_summary
 from rollcall.llm.toxicity import learn, score_toxicity
 from tests.llm.rows import SCHEMA, corpus, documents
 
@@ -99,6 +101,37 @@ def test_accounts_and_credentials(spark):
     assert [text[s.start:s.stop] for s in row.personal_data if s.kind == "credential"] == ["user:secret"]
 
 
+def test_secrets(spark):
+    # Made-up keys, tokens and passwords.
+    values = ["04dbebab91ab85687d33eeaaf9ac699e1188f962", "hunter2hunter2", "AKIA" + "A1" * 8, "ghp_" + "a1B2" * 9]
+    text = f'token = "{values[0]}" PASSWORD: {values[1]}, {values[2]} and {values[3]}; a token of thanks, secret: gardenparty'
+    row = personal_data_summary(documents(spark, [(1, text, "a")])).first()
+    found = [s.split(":") for s in row.spans.split(",") if s.startswith("secret")]
+    assert [text[int(a):int(b)] for _, a, b in found] == values and row.n_secret == 4
+
+
+def test_very_long_odd_texts_take_seconds(spark):
+    began = time.monotonic()
+    hard = ["1.1.1." + "0" * 2_000_000 + "1", "1." * 1_000_000, "+1 " * 700_000, "@a." * 700_000, "token=" * 350_000, "eyJ" * 700_000,
+            "-----BEGIN PRIVATE KEY-----" * 70_000]
+    rows = find_personal_data(documents(spark, [(i, t, "a") for i, t in enumerate(hard)])).collect()
+    assert [tuple(s) for s in rows[0].personal_data if s.kind == "ip"] == [("ip", 0, len(hard[0]))]
+    pages = ["<script>" * 250_000, "<!--" * 500_000, "<" * 2_000_000, "<html " * 350_000, "<style></script>" * 120_000 + "ein text"]
+    model = learn_languages(documents(spark, []).withColumn("lang", F.lit("x")))
+    table = spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.language for r in identify_languages(table, *model).collect()} == {None}
+    known = learn_languages(spark.createDataFrame([(1, "ein text", "de"), (2, "a text", "en")], "doc_id long, text string, lang string"))
+    assert len(identify_languages(table, *known).collect()) == len(pages)
+    assert time.monotonic() - began < 120
+
+
+def test_markup_goes_and_text_stays():
+    pages = {"a<b>c</b >d": "a c d", "x<script>if (a<b) c</SCRIPT >y<style>p</style>z": "x y z", "1<!-- <b> -->2<!-- 3 <i>4": "1 2 4",
+             "<script>open": "open", "a < b": "a < b", "": ""}
+    for html, text in pages.items():
+        assert " ".join(without_markup(html).split()) == text
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     plain = ["river", "garden", "window", "market", "people", "evening", "stone", "letter"]
