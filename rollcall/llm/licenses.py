@@ -66,27 +66,44 @@ def _places(words: Column, rule: Column) -> Column:
         rule["label"].alias("label"), rule["confidence"].alias("confidence"), rule["base"].alias("base")))
 
 
-def _without_contained(found: Column) -> Column:
-    """Drop each detection that lies within an earlier, at least as wide one of no lower rank."""
-    none = found.isNull() | F.lit(True)
-    start = F.struct(F.lit(-1).cast("long").alias("stop"), F.lit(99).alias("priority"), F.filter(found, lambda d: ~none).alias("kept"))
+def _length(d: Column) -> Column:
+    return -d["neg_stop"] - d["start"]
 
-    def step(state: Column, d: Column) -> Column:
-        outside = -d["neg_stop"] > state["stop"]
-        stays = outside | (d["priority"] < state["priority"])
-        return F.struct(F.when(outside, -d["neg_stop"]).otherwise(state["stop"]).alias("stop"),
-                        F.when(outside, d["priority"]).otherwise(state["priority"]).alias("priority"),
-                        F.when(stays, F.array_append(state["kept"], d)).otherwise(state["kept"]).alias("kept"))
 
-    return F.aggregate(found, start, step, lambda state: state["kept"])
+def _reach(found: str) -> Column:
+    """How many places apart, in a list sorted by start, detections that share a word can stand.
+
+    The first number is taken that holds for the whole text, else the list's length.
+    """
+    longest = F.array_max(F.transform(found, _length))
+
+    def holds(reach: int) -> Column:
+        beyond = F.transform(found, lambda d, i: F.get(found, i + reach)["start"] - d["start"])
+        return F.coalesce(F.array_min(beyond) > longest, F.lit(True))
+
+    return F.when(holds(4), 4).when(holds(32), 32).when(holds(256), 256).otherwise(F.size(found))
+
+
+def _without_outranked(found: str, reach: str) -> Column:
+    """Drop each detection that shares a word with a higher-ranked one.
+
+    The lower priority number ranks higher, of equal ones the longer detection, then the earlier.
+    """
+    rank = lambda d: F.struct(d["priority"], -_length(d), d["start"], d["label"])
+
+    def stays(d: Column, i: Column) -> Column:
+        near = F.slice(found, F.greatest(i + 1 - F.col(reach), F.lit(1)), 2 * F.col(reach) + 1)
+        return ~F.exists(near, lambda e: (e["start"] <= -d["neg_stop"]) & (d["start"] <= -e["neg_stop"]) & (rank(e) < rank(d)))
+
+    return F.filter(found, stays)
 
 
 def find_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None = None) -> DataFrame:
     """Add ``n_words``, ``base_places`` and ``detections`` to every row of ``docs``.
 
     ``base_places`` holds every place of the phrases in ``BASE_PHRASES``.
-    ``detections`` holds the places of all other signatures that no wider or
-    higher-ranked detection covers.  Both are arrays of (start, neg_stop,
+    ``detections`` holds the places of all other signatures that share no word with
+    a higher-ranked one.  Both are arrays of (start, neg_stop,
     priority, label, confidence, base), positions in words from 0.
 
     A null text counts as empty: no words, no detections.  Rows are handled one
@@ -102,15 +119,18 @@ def find_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None
     found = F.when(F.col("_words").isNotNull(),
                    F.array_sort(F.flatten(F.transform(hits(F.col("_words")), lambda r: _places(F.col("_words"), r)))))
     any_found = F.size("_found") > 0
-    kept = [c for c in docs.columns if c.lower() not in ("n_words", "base_places", "detections", "_lower", "_words", "_found")]
+    new = ("n_words", "base_places", "detections", "_lower", "_words", "_found", "_other", "_reach")
+    kept = [c for c in docs.columns if c.lower() not in new]
     own = docs.select("*" if len(kept) == len(docs.columns) else kept)
     return (own.withColumns({"n_words": _word_count(value), "_lower": F.lower(value)})
             .withColumn("_words", words)
             .withColumn("_found", found)
+            .withColumn("_other", F.when(any_found, F.filter("_found", lambda d: ~d["base"])))
+            .withColumn("_reach", F.when(F.size("_other") > 1, _reach("_other")))
             .withColumns({"base_places": F.coalesce(F.when(any_found, F.filter("_found", lambda d: d["base"])), F.array()),
-                          "detections": F.coalesce(
-                              F.when(any_found, _without_contained(F.filter("_found", lambda d: ~d["base"]))), F.array())})
-            .drop("_lower", "_words", "_found"))
+                          "detections": F.coalesce(F.when(F.col("_reach").isNull(), F.col("_other"))
+                                                   .otherwise(_without_outranked("_other", "_reach")), F.array())})
+            .drop("_lower", "_words", "_found", "_other", "_reach"))
 
 
 def license_summary(docs: DataFrame) -> DataFrame:

@@ -43,6 +43,27 @@ def test_narrower_detection_gives_way(spark):
     assert [d.label for d in row.detections] == ["BSL-1.0", "BSL-1.0"]
 
 
+def test_overlapping_detections_are_resolved_by_rank(spark):
+    texts = ["Licensed under the MIT No Attribution License", "licensed under the MIT No Attribution License " * 40_000,
+             "Licensed under the MIT. " * 300 + "MIT No Attribution License"]
+    rows = {r.doc_id: r for r in find_licenses(documents(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()}
+    assert [[d.label for d in rows[i].detections] for i in range(3)] == [["MIT-0"], ["MIT-0"] * 40_000, ["MIT"] * 300 + ["MIT-0"]]
+
+
+def test_detections_equal_a_search_word_by_word(spark):
+    rng = random.Random(6)
+    rules = [rule for rule in license_rules() if rng.random() < 0.3 or rule.label in ("MIT", "MIT-0", "BSD")]
+    vocabulary = [w for rule in rng.sample(rules, 12) for w in [rng.choice(_matches(regex.parse(rule.pattern)))] * 3] + ["the", "license", "mit", "2 0"]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 25))) for _ in range(60)]
+    for row in find_licenses(documents(spark, [(i, t, "a") for i, t in enumerate(texts)]), rules=rules).collect():
+        line = f" {row.text.lower()} "
+        found = {(rule.priority, -len(m[0].split()), line.count(" ", 0, m.start()) - 1, rule.label)
+                 for rule in rules for m in re.finditer(f"(?<= )(?:{rule.pattern})(?= )", line)}
+        shares = lambda a, b: a[2] < b[2] - b[1] and b[2] < a[2] - a[1]
+        expected = {(d[2], d[3]) for d in found if not any(e < d and shares(d, e) for e in found)}
+        assert {(d.start, d.label) for d in row.detections} == expected
+
+
 def _matches(pattern) -> list[str]:
     """Every text that a parsed signature matches."""
     def part(kind, value):
