@@ -13,7 +13,7 @@ LEGAL = re.compile("(s?(ua)+)?")
 SCHEMA = "conv_id long, turn long, role string, text string, cost string"
 
 
-def _search(codes: str) -> tuple[int, str]:
+def cheapest_edits(codes: str) -> tuple[int, str]:
     """Cost and edits of the cheapest repair: edit strings are tried by cost, then by letter."""
     queue, seen = [(0, "", 0, "")], set()
     while True:
@@ -40,7 +40,7 @@ def test_the_auction_finds_the_first_cheapest_repair():
     rng = random.Random(3)
     for _ in range(3000):
         codes = "".join(rng.choices("suuaaSUA-+x", k=rng.randint(0, 24)))
-        assert Auction(codes).cheapest()[:2] == _search(codes), codes
+        assert Auction(codes).cheapest()[:2] == cheapest_edits(codes), codes
 
 
 def test_long_conversations_take_time_in_proportion():
