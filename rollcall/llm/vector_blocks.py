@@ -35,6 +35,16 @@ def places_needed(k: int, ids: np.ndarray, query: int) -> int:
     return k + max(1, np.count_nonzero(ids == query))
 
 
+def meeting_blocks(queries: DataFrame, candidates: DataFrame, n_queries: int, n: int):
+    """Both sides dealt by ``id`` into blocks of bounded size; each pair of blocks is one group of the result."""
+    rows, columns = math.ceil(n_queries / QUERIES_A_BLOCK) or 1, math.ceil(n / VECTORS_A_BLOCK) or 1
+    block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    left = queries.withColumn("column", every(columns)).withColumn("row", block(rows))
+    right = candidates.withColumn("row", every(rows)).withColumn("column", block(columns))
+    return left.groupBy("row", "column").cogroup(right.groupBy("row", "column"))
+
+
 def nearest(candidates: DataFrame, is_query, k: int, score_type: str,
             search: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[tuple]]) -> DataFrame:
     """The ``k`` best candidates of every query: (query_id, rank, vec_id, score).
@@ -47,12 +57,7 @@ def nearest(candidates: DataFrame, is_query, k: int, score_type: str,
     passes on k rows a query.
     """
     n, n_queries = candidates.agg(F.count("*"), F.count(F.when(is_query, 1))).first()
-    rows, columns = math.ceil(n_queries / QUERIES_A_BLOCK) or 1, math.ceil(n / VECTORS_A_BLOCK) or 1
-    block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     queries = candidates.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
-    left = queries.withColumn("column", every(columns)).withColumn("row", block(rows))
-    right = candidates.withColumn("row", every(rows)).withColumn("column", block(columns))
     kind = pa.int64() if score_type == "long" else pa.float64()
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", kind)])
 
@@ -70,8 +75,12 @@ def nearest(candidates: DataFrame, is_query, k: int, score_type: str,
             parts.append((np.full(len(best), query), ids[best], scores[best]))
         return pa.table([np.concatenate(c) for c in zip(*parts)], schema=schema)
 
-    best = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInArrow(
-        run, f"query_id long, vec_id long, score {score_type}")
+    return k_best(meeting_blocks(queries, candidates, n_queries, n).applyInArrow(
+        run, f"query_id long, vec_id long, score {score_type}"), k)
+
+
+def k_best(scored: DataFrame, k: int) -> DataFrame:
+    """The ``k`` highest scores of every query with their ranks, ties to the smaller id."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

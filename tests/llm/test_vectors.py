@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from rollcall.llm.coded_search import approximate_top_k
+from rollcall.llm.coded_search import approximate_top_k, encode, encode_queries, possible_pairs, rotation
 from rollcall.llm.exact_search import exact_top_k
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
@@ -44,6 +45,19 @@ def test_coded_search_finds_the_nearest(spark, monkeypatch):
     assert all(abs(r.score - data[r.query_id] @ data[r.vec_id]) < 1e-9 for r in rows)
 
 
+def test_codes_bound_inner_products_and_leave_few_to_fetch():
+    rng = np.random.default_rng(5)
+    data, turn = rng.standard_normal((3000, 64)) * rng.uniform(0.5, 2, (3000, 1)), rotation(64, 1024)
+    table = lambda names, ids, codes, *numbers: pa.table([pa.array(ids), pa.array([c.tobytes() for c in codes]), *map(pa.array, numbers)], names)
+    queries = table(["id", "planes", "lowest", "step", "length"], np.arange(20), *encode_queries(data[:20], turn))
+    codes = table(["id", "code", "length", "aligned"], np.arange(3000), *encode(data, turn))
+    every = possible_pairs(3000, 1.9, 1024)(queries, codes)
+    true = (data[every["query_id"].to_numpy()] * data[every["vec_id"].to_numpy()]).sum(axis=1)
+    within = (every["low"].to_numpy() <= true) & (true <= every["high"].to_numpy())
+    assert len(every) == 20 * 2999 and 0.92 < within.mean() < 0.97  # 94% of normally distributed errors
+    assert len(possible_pairs(20, 1.9, 1024)(queries, codes)) < 0.1 * len(every)
+
+
 def test_a_repeated_query_gets_k_other_neighbours(spark):
     data = np.random.default_rng(3).integers(-9, 9, (60, 16)).astype(float)
     data[0] *= 5
