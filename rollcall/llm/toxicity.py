@@ -23,8 +23,11 @@ from rollcall.llm.rowwise import with_text_columns
 #: Insults that count without any labels.
 INSULTS = ("bastard", "bitch", "clown", "disgusting", "dumbass", "idiot", "imbecile", "loser", "moron",
            "pathetic", "scum", "stupid", "trash", "worthless")
-#: Phrases in which an entry means no harm.
-EXCEPTIONS = ("clown fish", "clownfish", "class clown", "trash bag", "trash bin", "trash can", "trash collection")
+#: Phrases in which an entry means no harm, also in the plural.
+EXCEPTIONS = ("bastard file", "bastard sword", "circus clown", "class clown", "clown fish", "clown loach", "clown nose",
+              "clownfish", "idiot light", "losers bracket", "net loser", "pathetic fallacy", "pond scum", "rodeo clown", "soap scum",
+              "trash bag", "trash bin", "trash can", "trash collection", "trash collector", "trash compactor", "trash heap",
+              "trash pickup", "trash truck", "winners and loser", "worthless check")
 #: Letters and digits -> the Latin letters that they are used for.
 LOOKALIKES = str.maketrans("аеорсухкмтніјѕοαενικτυρ013457$@", "aeopcyxkmthijsoaeviktupoieastsa")
 SEPARATORS = {c: " " for c in range(128) if not chr(c).isalpha() and chr(c) not in "013457$@"}
@@ -50,7 +53,8 @@ def _hits(lexicon: dict[str, float]):
     for stem, weight in lexicon.items():
         found.add_word(f" {stem}", (len(stem), weight))
     for phrase in EXCEPTIONS:
-        found.add_word(f" {phrase} ", (len(phrase) + 1, None))
+        for ending in ("", "s"):
+            found.add_word(f" {phrase}{ending} ", (len(phrase + ending) + 2, None))
     found.make_automaton()
 
     def measure(texts: list[str]) -> tuple[list[float], list[int]]:
@@ -58,13 +62,15 @@ def _hits(lexicon: dict[str, float]):
         for text in map(fold, texts):
             weights: dict[int, float] = {}
             for last, (width, weight) in found.iter(text):
-                start = last - width + 1
                 if weight is None:
-                    weights[start] = 0.0
-                elif weights.get(start, 1.0):
+                    # The phrase ends after every entry in it, so these have all been found.
+                    for start in range(last - width + 1, last):
+                        weights.pop(start, None)
+                else:
+                    start = last - width
                     weights[start] = max(weight, weights.get(start, weight))
             sums.append(float(sum(weights.values())))
-            words.append(text.count(" "))
+            words.append(len(text.split()))
         return sums, words
     return measure
 

@@ -17,7 +17,7 @@ from rollcall.llm.language import identify_languages, learn_languages, without_m
 from rollcall.llm.license_rules import license_rules
 from rollcall.llm.licenses import find_licenses, license_summary
 from rollcall.llm.personal_data import BASE_KINDS, find_personal_data, luhn, personal_data_summary
-from rollcall.llm.toxicity import learn, score_toxicity
+from rollcall.llm.toxicity import EXCEPTIONS, INSULTS, _hits, fold, learn, score_toxicity
 from tests.llm.rows import SCHEMA, corpus, documents
 
 
@@ -173,3 +173,23 @@ def test_languages(spark):
     pages += [(10 + i, "http://b.example.de/", f"<html lang=de>{texts['de']}") for i in range(30)] + [(50, "http://b.example.de/", "")]
     got = {r.page_id: r.language for r in identify_languages(spark.createDataFrame(pages, "page_id long, url string, html string"), *model).collect()}
     assert (got[1], got[2], got[50], len(got)) == ("de", "en", "de", len(pages))
+
+
+def _plain_hits(lexicon: dict[str, float], text: str) -> tuple[float, int]:
+    """Entry weights word by word, without the words of harmless phrases."""
+    words, total, at = fold(text).split(" "), 0.0, 0
+    while at < len(words):
+        phrase = next((p for p in EXCEPTIONS for n in [p.count(" ") + 1] if " ".join(words[at:at + n]) in (p, p + "s")), None)
+        if phrase is None:
+            total += max((w for entry, w in lexicon.items() if words[at].startswith(entry)), default=0.0)
+        at += phrase.count(" ") + 1 if phrase else 1
+    return total, len([w for w in words if w])
+
+
+def test_entries_equal_a_plain_search():
+    rng, lexicon = random.Random(4), {**dict.fromkeys(INSULTS, 4.0), "tras": 1.5, "clownf": 2.5}
+    # Made-up word salad of insults, harmless phrases and look-alikes.
+    pool = ["clown", "Class", "trash", "can", "cans", "cancel", "bags", "fish", "1d10t", "tr\u0430sh", "tree", "losers", "bracket", "", "clownfish"]
+    texts = ["", "  indented\n\n  text", *("".join(rng.choice(pool) + rng.choice([" ", " ", ", "]) for _ in range(12)) for _ in range(400))]
+    assert list(zip(*_hits(lexicon)(texts))) == [_plain_hits(lexicon, t) for t in texts]
+    assert _hits(lexicon)(["a class clown", "two trash cans", "clowns"])[0] == [0.0, 0.0, 4.0]
