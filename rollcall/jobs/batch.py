@@ -11,7 +11,7 @@ from rollcall.functions.text import keyword_gate, line_authors_all
 from rollcall.functions.time import DAY, MONDAY_OFFSET, WEEK, utc_instant, window_range, window_start
 from rollcall.operators import activity as act
 from rollcall.operators import attendance
-from rollcall.operators import evidence, extract, frames, history, identity, quality
+from rollcall.operators import evidence, extract, frames, history, identity, persons, quality
 from rollcall.operators import approx as apx
 from rollcall.plans import report as rep
 from rollcall.jobs.runtime import job
@@ -521,6 +521,19 @@ def absence_evidence(spark: SparkSession, root: str) -> DataFrame:
     return evidence.absence_evidence(signs, _aliases(spark, root), roster_scan(spark, root))
 
 
+@job
+def frame_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Commit authors recovered from notifications that were cut off or misshapen."""
+    return extract.repaired_authors(tables.read_chat_frames(spark, root))
+
+
+@job
+def person_absence_report(spark: SparkSession, root: str) -> DataFrame:
+    """The daily absence report per person: whoever committed under any spelling is present."""
+    sightings = extract.author_frames(tables.read_chat_frames(spark, root)).checkpoint(eager=True)
+    return persons.person_absences(sightings, _aliases(spark, root), roster_scan(spark, root))
+
+
 @job
 def feed_outages(spark: SparkSession, root: str) -> DataFrame:
     """The longest stretch without any frame that touches each UTC day."""

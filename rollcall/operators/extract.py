@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from rollcall.functions.payload import (
     attachment_texts, failure_reason, parse, payload_shape, string_member,
 )
+from rollcall.functions.repair import repaired_texts
 from rollcall.functions.text import (
     DELIMITER, MERGE_WORDS, author_of, clean_authors, is_merge, java_trim, keyword_gate,
     line_authors_all, split_lines,
 )
+from rollcall.functions.time import window_start
 from rollcall.operators.frames import earliest_arrival
 
 
@@ -167,6 +169,29 @@ def line_kind_counts(rows: DataFrame) -> DataFrame:
     return first.select("msg_id", "ts", "c.*")
 
 
+def repaired_authors(rows: DataFrame) -> DataFrame:
+    """Authors recovered from commit frames that could not be decoded: ``msg_id, ts, author``.
+
+    Only those few frames reach Python, which closes what is open; their texts
+    are then read by the same rules as any other.
+    """
+    texts = malformed_frames(rows).select("msg_id", "ts", repaired_texts("raw").alias("texts"))
+    authors = F.array_distinct(F.flatten(F.transform("texts", lambda t: F.coalesce(clean_authors(t), F.array().cast("array<string>")))))
+    return texts.select("msg_id", "ts", F.explode(authors).alias("author"))
+
+
+def author_frames(rows: DataFrame) -> DataFrame:
+    """Frames per UTC day and author as written: ``window_start, author, n_frames``.
+
+    A null author counts frames with an attachment that names nobody, a null day
+    those without a timestamp.
+    """
+    authors = F.array_distinct(F.transform(attachment_author_entries(F.col("texts")), lambda s: s["author"]))
+    first = first_commit_arrivals(decoded_rows(rows), [authors.alias("authors")])
+    return (first.select(window_start("ts").alias("window_start"), F.explode("authors").alias("author"))
+            .groupBy("window_start", "author").agg(F.count(F.lit(1)).alias("n_frames")))
+
+
 #: A push headline starts with ``[repository:branch]`` or ``[repository]``.
 REPO_PATTERN = r"^\[([^\]:]+):"
 
