@@ -11,7 +11,7 @@ from rollcall.functions.text import keyword_gate, line_authors_all
 from rollcall.functions.time import DAY, MONDAY_OFFSET, WEEK, utc_instant, window_range, window_start
 from rollcall.operators import activity as act
 from rollcall.operators import attendance
-from rollcall.operators import evidence, extract, frames, history, identity, persons, quality
+from rollcall.operators import evidence, extract, forecast, frames, history, identity, persons, quality
 from rollcall.operators import approx as apx
 from rollcall.plans import report as rep
 from rollcall.jobs.runtime import job
@@ -622,6 +622,13 @@ def absence_by_range(spark: SparkSession, root: str) -> DataFrame:
     return attendance.absences_by_span(a.folks, a.windows)
 
 
+@job
+def attendance_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each known committer was to commit on each day, and whether they did."""
+    a = _activity(spark, root)
+    return forecast.attendance_forecast(a.folks.checkpoint(eager=True), a.windows)
+
+
 @job
 def report_label(spark: SparkSession, root: str) -> DataFrame:
     """The label of every daily report."""
