@@ -20,6 +20,8 @@ from rollcall.llm.vector_blocks import k_best, matrix, meeting_blocks, usable_ve
 
 #: Bits of a query's turned components; each bit is compared with the codes on its own.
 QUERY_BITS = 4
+#: Codes are short, so a task holds many; the more it sees, the fewer pairs stay possible.
+QUERIES_A_BLOCK, CODES_A_BLOCK = 512, 131_072
 PAIRS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("low", pa.float64()), ("high", pa.float64())])
 
 
@@ -118,7 +120,7 @@ def approximate_top_k(vectors: DataFrame, is_query: Column, k: int = 20, confide
     codes = staged(_coded(rows, width, bits, "code", ("length", "aligned"), encode), "vector-codes")
     queries = rows.where(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
     planes = _coded(queries, width, bits, "planes", ("lowest", "step", "length"), encode_queries)
-    pairs = staged(meeting_blocks(planes, codes, n_queries, n).applyInArrow(
+    pairs = staged(meeting_blocks(planes, codes, n_queries, n, (QUERIES_A_BLOCK, CODES_A_BLOCK)).applyInArrow(
         possible_pairs(k, confidence, bits), "query_id long, vec_id long, low double, high double"), "vector-pairs")
     # What the k-th best lower bound over all blocks rules out need not be fetched.
     by_low = Window.partitionBy("query_id").orderBy(F.desc("low"))

@@ -35,9 +35,10 @@ def places_needed(k: int, ids: np.ndarray, query: int) -> int:
     return k + max(1, np.count_nonzero(ids == query))
 
 
-def meeting_blocks(queries: DataFrame, candidates: DataFrame, n_queries: int, n: int):
+def meeting_blocks(queries: DataFrame, candidates: DataFrame, n_queries: int, n: int, sizes: tuple[int, int] | None = None):
     """Both sides dealt by ``id`` into blocks of bounded size; each pair of blocks is one group of the result."""
-    rows, columns = math.ceil(n_queries / QUERIES_A_BLOCK) or 1, math.ceil(n / VECTORS_A_BLOCK) or 1
+    queries_a_block, candidates_a_block = sizes or (QUERIES_A_BLOCK, VECTORS_A_BLOCK)
+    rows, columns = math.ceil(n_queries / queries_a_block) or 1, math.ceil(n / candidates_a_block) or 1
     block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     left = queries.withColumn("column", every(columns)).withColumn("row", block(rows))

@@ -16,6 +16,8 @@ def _vectors(spark, monkeypatch):
     """600 vectors with ties, and rows that take no part; small blocks, so that several are merged."""
     monkeypatch.setattr("rollcall.llm.vector_blocks.VECTORS_A_BLOCK", 150)
     monkeypatch.setattr("rollcall.llm.vector_blocks.QUERIES_A_BLOCK", 20)
+    monkeypatch.setattr("rollcall.llm.coded_search.CODES_A_BLOCK", 150)
+    monkeypatch.setattr("rollcall.llm.coded_search.QUERIES_A_BLOCK", 20)
     rng = np.random.default_rng(1)
     data = (rng.standard_normal((600, 48)) + 2 * rng.standard_normal((6, 48))[np.arange(600) % 6]).astype(np.float32)
     data[300:310] = data[0]
