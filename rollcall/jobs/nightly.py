@@ -39,10 +39,10 @@ def nightly_report(spark: SparkSession, root: str, out: str | None = None) -> Da
     first = latest or first
     aliases, seed = current_aliases(inputs.alias_lines).checkpoint(), seed_names(inputs.roster_lines).checkpoint()
     if last and first <= last:
-        land(ledger, inputs.frames, first, last)
+        land(ledger, inputs.frames, aliases, first, last)
         for i in range((last - first).days + 1):
             run = first + dt.timedelta(days=i)
-            take_in(ledger, aliases, seed, before, run)
+            take_in(ledger, seed, before, run)
             before = run
     publish(ledger, seed)
     return standing(ledger.read("changes"))

@@ -1,9 +1,10 @@
 """The absence report kept up night by night, each day's arrivals correcting earlier reports.
 
 A ledger is a folder that lasts from run to run.  Every run adds one partition,
-named after its date, to three tables:
+named after its date, to four tables:
 
 * ``arrivals``: the frames that first arrived on that date, with the authors they name,
+* ``sighted``: the names that these authors count as, by window,
 * ``active``: who they show to be active in which window, if that was not known yet,
 * ``changes``: absences that this adds to the reports or withdraws from them.
 
@@ -23,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.time import utc_date, window_start
-from rollcall.operators import activity as act
 from rollcall.operators.extract import attachment_author_entries, decoded_rows
 from rollcall.operators.frames import earliest_arrival, not_stored
 from rollcall.operators.identity import resolve
@@ -33,6 +33,7 @@ from rollcall.sources.tables import read_if_present
 
 SCHEMAS = {
     "arrivals": "msg_id BIGINT, ts TIMESTAMP, authors ARRAY<STRING>, run DATE",
+    "sighted": "window_start TIMESTAMP, name STRING, run DATE",
     "active": "window_start TIMESTAMP, name STRING, run DATE",
     "changes": "window_start TIMESTAMP, name STRING, listed BOOLEAN, run DATE",
     "published": "id BIGINT, run DATE",
@@ -58,6 +59,11 @@ class Ledger:
         """Write, or write again, what one run adds to a table."""
         rows.write.mode("overwrite").parquet(os.path.join(self.path(name), f"run={run}"))
 
+    def write_runs(self, name: str, rows: DataFrame) -> None:
+        """Write, or write again, what several runs add to a table; ``run`` tells them apart."""
+        (rows.hint("rebalance", "run").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(self.path(name)))
+
 
 def first_arrivals(rows: DataFrame, known: DataFrame) -> DataFrame:
     """``msg_id, ts, authors, run`` of the frames in ``rows`` whose id is not among ``known``.
@@ -123,31 +129,43 @@ def standing(changes: DataFrame) -> DataFrame:
     return changes.groupBy("window_start", "name").agg(on(True).alias("listed_on"), on(False).alias("withdrawn_on"))
 
 
-def land(ledger: Ledger, frames: DataFrame, first: dt.date, last: dt.date) -> None:
+def land(ledger: Ledger, frames: DataFrame, aliases: DataFrame, first: dt.date, last: dt.date) -> None:
     """Add the frames received on the UTC dates from ``first`` to ``last`` to the ledger.
 
     One pass over these frames serves all runs of the span: each frame goes to the
-    run of the date on which it first arrived.
+    run of the date on which it first arrived.  Their authors are looked up in the
+    alias file once for all runs, too.
     """
     start, end = (F.lit(day).cast("timestamp") for day in (first, last + dt.timedelta(days=1)))
     received = frames.where((F.col("received_at") >= start) & (F.col("received_at") < end))
     known = ledger.read("arrivals").where(F.col("run") < F.lit(first))
-    (first_arrivals(received, known).hint("rebalance", "run").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(ledger.path("arrivals")))
+    ledger.write_runs("arrivals", first_arrivals(received, known))
+    landed = ledger.read("arrivals").where(F.col("run").between(F.lit(first), F.lit(last)) & F.col("ts").isNotNull())
+    authors = landed.select("run", window_start("ts").alias("window_start"), F.explode("authors").alias("author")).distinct()
+    ledger.write_runs("sighted", resolve(authors, aliases).select("window_start", "name", "run").distinct())
+
+
+def new_activity(sighted: DataFrame, known: DataFrame, run: dt.date) -> DataFrame:
+    """``window_start, name`` of those in ``sighted``, the rows of ``run``, that are not in ``known``, from earlier runs.
+
+    Both are grouped together, so neither is gathered in one place however many
+    people there are.  Windows before the first one sighted cannot matter.
+    """
+    near = known.where(F.col("window_start") >= sighted.agg(F.min("window_start")).scalar())
+    first = sighted.unionByName(near).groupBy("window_start", "name").agg(F.min("run").alias("run"))
+    return first.where(F.col("run") == F.lit(run)).drop("run")
 
 
-def take_in(ledger: Ledger, aliases: DataFrame, seed: DataFrame, last: dt.date | None, run: dt.date) -> None:
+def take_in(ledger: Ledger, seed: DataFrame, last: dt.date | None, run: dt.date) -> None:
     """The run of one date: what its arrivals change, given the runs up to ``last``, the one before.
 
     Only the latest run may be repeated: later ones build on it.
     """
-    today = ledger.read("arrivals").where((F.col("run") == F.lit(run)) & F.col("ts").isNotNull())
-    authors = today.select(window_start("ts").alias("window_start"), F.explode("authors").alias("author")).distinct()
-    names, known = act.window_names(authors, aliases), ledger.read("active").where(F.col("run") < F.lit(run))
-    same = (names["window_start"] == known["window_start"]) & names["name"].eqNullSafe(known["name"])
+    today = ledger.read("sighted").where(F.col("run") == F.lit(run))
+    new = new_activity(today, ledger.read("active").where(F.col("run") < F.lit(run)), run)
     # A row without a window shows that the run took place, whatever arrived.
     happened = ledger.spark.range(1, numPartitions=1).select(F.lit(None).cast("timestamp"), F.lit(None).cast("string"))
-    ledger.write("active", names.join(known, same, "left_anti").unionAll(happened), run)
+    ledger.write("active", new.unionAll(happened), run)
     ledger.write("changes", absence_changes(ledger.read("active"), seed, last, run), run)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from rollcall.jobs.batch import daily_non_committers
 from rollcall.jobs.nightly import nightly_report
+from rollcall.plans.nightly import SCHEMAS, new_activity
 from rollcall.sinks.report import read_reports
 from tests.conftest import notification, write_tables
 
@@ -78,3 +79,12 @@ def test_a_run_a_night_equals_catching_up(spark, scratch, landed):
 
 def test_an_empty_feed_reports_nothing(spark, landed):
     assert nightly_report(spark, landed(at(1) - DAY)).collect() == []
+
+
+def test_new_activity_is_found_without_gathering_what_is_known(spark, capsys):
+    known = [(at(1, 0), "Ann", at(1).date()), (at(2, 0), None, at(2).date()), (None, None, at(2).date())]
+    today = [(at(2, 0), None, at(3).date()), (at(2, 0), "Ann", at(3).date()), (at(1, 0), "Ann", at(3).date())]
+    new = new_activity(spark.createDataFrame(today, SCHEMAS["sighted"]), spark.createDataFrame(known, SCHEMAS["active"]), at(3).date())
+    assert rows(new) == {(2, "Ann")}
+    new.explain()
+    assert "Broadcast" not in capsys.readouterr().out
