@@ -409,8 +409,8 @@ def report_with_alias_history(spark: SparkSession, root: str) -> DataFrame:
 @job
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     inputs = tables.read_inputs(spark, root)
-    event = rep.absences(rep.build_activity(inputs))
-    arrival = rep.absences(rep.build_activity(inputs, time_col="received_at"))
+    event = rep.absences(rep.build_activity(inputs), listed=True)
+    arrival = rep.absences(rep.build_activity(inputs, time_col="received_at"), listed=True)
     return rep.reconciliation(event, arrival)
 
 
