stream_roster, stream_new_committers: handle names in stream state as plain rows

Symptom: The step that lets each new name pass once took about half of the CPU time, most of it in Python.
Evidence: It built pandas tables for every name, to find its earliest day and for the single row it returns: 30.9 s of Python for 165,228 rows and 6,680 names in stream_new_committers.
Fix: The step takes and returns plain rows, and looks at a name's days only when the name is new.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1601 -> 1122 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 3777 -> 2760 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.37 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 114 -> 114 MB; with hot keys, at 1 GB of input CPU 1357 -> 1160 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -12,8 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
@@ -36,11 +35,10 @@ class FirstWindow(StatefulProcessor):
     def init(self, handle) -> None:
         self.known = handle.getValueState("known", "known boolean")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        first = min(part["window_start"].min() for part in rows)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         if not self.known.exists():
             self.known.update((True,))
-            yield pd.DataFrame({"name": [key[0]], "first_window": [first]})
+            yield Row(name=key[0], first_window=min(row.window_start for row in rows))
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
         self.known.update((True,))
@@ -56,7 +54,7 @@ def new_names(frames: DataFrame, aliases: DataFrame, seed: DataFrame, delay: str
     """
     closed = windowed_authors(stream_sightings(frames, delay)).select(F.col("window.start").alias("window_start"), "author")
     names = resolve(closed, aliases).where("name is not null").select("name", "window_start")
-    return names.groupBy("name").transformWithStateInPandas(
+    return names.groupBy("name").transformWithState(
         FirstWindow(), ROSTER_SCHEMA, "Append", "None", initialState=seed.select("name").groupBy("name"))
 
 

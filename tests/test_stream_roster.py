@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import Row
+
 from rollcall.jobs.stream import stream_monitor, stream_roster
 from rollcall.sources.tables import CHAT_FRAMES_SCHEMA
+from rollcall.streaming.roster import FirstWindow
 from tests.conftest import notification, write_tables
 
 
@@ -35,3 +38,26 @@ def test_the_monitor_job_goes_on_in_its_folder(spark, scratch):
     spark.createDataFrame(_frames(9, 14), CHAT_FRAMES_SCHEMA).write.mode("append").parquet(os.path.join(root, "chat_frames.parquet"))
     second = {tuple(r) for r in stream_monitor(spark, root, out).collect()}
     assert first < second == {tuple(r) for r in stream_monitor(spark, root).collect()}
+
+
+class _Known:
+    """The state of one name."""
+
+    def __init__(self) -> None:
+        self.value = None
+
+    def exists(self) -> bool:
+        return self.value is not None
+
+    def update(self, value: tuple) -> None:
+        self.value = value
+
+
+def test_a_name_passes_once_with_its_earliest_window():
+    """Windows that close together come in any order; names are handled as plain rows."""
+    day = lambda n: dt.datetime(2024, 1, n)
+    names = FirstWindow()
+    names.known = _Known()
+    windows = lambda *days: iter([Row(name="Ann", window_start=day(n)) for n in days])
+    assert list(names.handleInputRows(("Ann",), windows(3, 2, 5), None)) == [Row(name="Ann", first_window=day(2))]
+    assert list(names.handleInputRows(("Ann",), windows(6), None)) == []
