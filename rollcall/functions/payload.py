stream_new_committers: decode notifications with fewer copies of their text

Symptom: Decoding takes most of the JVM's time in stream_new_committers and in every report.
Evidence: Each payload was copied into an array to count its parts, and again to trim it; its attachments were taken out twice, and lines were split by a regular expression.
Fix: Only the attachments are taken out, once. The payload is trimmed on the left alone, and lines are split at a single character.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1500 -> 903 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4165 -> 3048 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 4.37 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 114 -> 114 MB; with hot keys, at 1 GB of input CPU 1010 -> 1247 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -38,38 +38,36 @@ def parse(raw) -> Column:
 def payload_shape(raw, parsed) -> dict[str, Column]:
     """Columns describing the top level of a payload, from :func:`parse`.
 
-    Returns ``valid`` (one complete JSON value), ``is_object``,
-    ``attachments`` (the top-level member as a VARIANT, null when absent)
-    and ``as_array`` (that member as an array of VARIANTs, null when it is
-    not an array).
+    Returns ``valid`` (one complete JSON value), ``is_object``, ``as_array``
+    (the top-level ``attachments`` as an array of VARIANTs, null when it is not
+    an array) and ``bad_attachments`` (that member is there, but neither an
+    array nor null).
     """
     raw, v = _col(raw), _col(parsed)
-    alone = ((F.size(F.try_variant_get(v, "$", "array<variant>")) == 2)
+    alone = (F.variant_get(v, "$[2]", "variant").isNull()
              & (F.try_variant_get(v, "$[1]", "bigint") == F.xxhash64(raw)))
     valid = F.coalesce(alone, F.lit(False))
+    attachments = F.variant_get(v, "$[0].attachments", "variant")
+    as_array = F.try_variant_get(v, "$[0].attachments", "array<variant>")
     return {
         "valid": valid,
-        "is_object": valid & F.btrim(raw, F.lit(JSON_WS)).startswith("{"),
-        "attachments": F.variant_get(v, "$[0].attachments", "variant"),
-        "as_array": F.try_variant_get(v, "$[0].attachments", "array<variant>"),
+        "is_object": valid & F.ltrim(raw, F.lit(JSON_WS)).startswith("{"),
+        "as_array": as_array,
+        "bad_attachments": as_array.isNull() & attachments.isNotNull() & ~F.is_variant_null(attachments),
     }
 
 
-def failure_reason(valid, is_object, attachments, as_array) -> Column:
+def failure_reason(valid, is_object, bad_attachments) -> Column:
     """Why a payload is malformed, or null when it is usable."""
-    valid, is_object = _col(valid), _col(is_object)
-    attachments, as_array = _col(attachments), _col(as_array)
-    bad_attachments = (attachments.isNotNull() & ~F.is_variant_null(attachments)
-                       & as_array.isNull())
-    return (F.when(~valid, F.lit(REASON_SYNTAX))
-            .when(~is_object, F.lit(REASON_NOT_OBJECT))
-            .when(bad_attachments, F.lit(REASON_ATTACHMENTS)))
+    return (F.when(~_col(valid), F.lit(REASON_SYNTAX))
+            .when(~_col(is_object), F.lit(REASON_NOT_OBJECT))
+            .when(_col(bad_attachments), F.lit(REASON_ATTACHMENTS)))
 
 
 def string_member(parsed, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else null."""
-    value = F.variant_get(_col(parsed), path, "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    v = _col(parsed)
+    return F.when(F.schema_of_variant(F.variant_get(v, path, "variant")) == "STRING", F.variant_get(v, path, "string"))
 
 
 def attachment_texts(as_array) -> Column:

@@ -23,7 +23,8 @@ MERGE_WORDS = ("Merge", "merge")
 DELIMITER = "-"
 
 #: Lines end at LF; one CR right before an LF belongs to the line end.
-LINE_BREAK = "\r?\n"
+LINE_BREAK = "\n"
+CR_LINE_BREAK = "\r\n"
 
 
 def _col(c) -> Column:
@@ -54,8 +55,11 @@ def is_merge(line, words=MERGE_WORDS) -> Column:
 
 
 def split_lines(text) -> Column:
-    """Split a text into lines at LF, dropping one CR before each LF."""
-    return F.split(_col(text), LINE_BREAK, -1)
+    """Split a text into lines at LF, dropping one CR before each LF.
+
+    Splitting at a single character needs no regular expression.
+    """
+    return F.split(F.replace(_col(text), F.lit(CR_LINE_BREAK), F.lit(LINE_BREAK)), LINE_BREAK, -1)
 
 
 def author_of(line, delimiter: str = DELIMITER) -> Column:

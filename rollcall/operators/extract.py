@@ -37,7 +37,7 @@ def decoded_rows(rows: DataFrame) -> DataFrame:
     shape = payload_shape("raw", "_v")
     shaped = parsed.select(*keep, "gated", "_v",
                            *[c.alias(f"_{k}") for k, c in shape.items()])
-    reason = failure_reason("_valid", "_is_object", "_attachments", "_as_array")
+    reason = failure_reason("_valid", "_is_object", "_bad_attachments")
     head = F.when(F.col("_is_object"), string_member(F.col("_v"), "$[0].text"))
     edited = F.when(F.col("_is_object"), F.try_variant_get(F.col("_v"), "$[0].message.attachments", "array<variant>"))
     with_reason = shaped.select(*keep, "gated", "_as_array", edited.alias("_edited"),

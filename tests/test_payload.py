@@ -52,11 +52,22 @@ def test_ungated_rows_are_not_decoded(spark):
                                                                 (False, None, None)]
 
 
-def test_decoding_parses_once(spark):
+def _plan(spark) -> str:
     frames = spark.createDataFrame([(1, "x")], "msg_id bigint, raw string")
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         decoded_rows(frames).explain("simple")
-    assert out.getvalue().count("parseJson") == 1
+    return out.getvalue()
+
+
+def test_decoding_parses_once(spark):
+    assert _plan(spark).count("parseJson") == 1
+
+
+def test_only_attachments_are_taken_out_of_a_payload(spark):
+    """Neither the whole payload nor a second copy of its attachments becomes a value of its own."""
+    plan = _plan(spark)
+    assert "$, ArrayType(VariantType" not in plan
+    assert "$[0].attachments, VariantType, true, Some(UTC)) AS" not in plan
 
 

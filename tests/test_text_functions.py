@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rollcall.functions.text import WS, clean_authors, java_trim, keyword_gate, line_authors_all
+from rollcall.functions.text import WS, clean_authors, java_trim, keyword_gate, line_authors_all, split_lines
 
 GATE_CASES = [
     ("github 2 new commits attachments", True),     # substrings suffice, not JSON
@@ -54,6 +54,12 @@ def test_null_text_gives_null(spark):
     assert got is None
 
 
+def test_lines_end_at_lf_with_one_cr_before_it(spark):
+    texts = ["a\r\r\nb\n\rc\r\n", "a\rb", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", split_lines("t"))
+    assert [r[1] for r in sorted(rows.collect())] == [["a\r", "b", "\rc", ""], ["a\rb"], [""], None]
+
+
 def test_all_line_authors_keep_repeats(spark):
     text = "a - Ann\nb - Ann\nMerge - Ann\nc - Bo"
     got = spark.createDataFrame([(text,)], "t string").select(line_authors_all("t")).first()[0]
