@@ -54,3 +54,9 @@ def test_frame_pick_pre_aggregates_before_its_shuffle(spark, data_dir):
     lines = plan.splitlines()
     exchange = next(i for i, l in enumerate(lines) if "Exchange hashpartitioning(msg_id" in l)
     assert any("partial_min_by" in l for l in lines[exchange + 1:])
+
+
+def test_arrival_times_are_shuffled_once_per_frame(spark, data_dir):
+    """They decide which row came first and are not carried along a second time."""
+    plan = _plan(attachment_authors(read_chat_frames(spark, os.path.join(data_dir, "sf0.001"))), "simple")
+    assert "received_at" not in plan.split("partial_min_by(")[1].split("struct(_at")[0]
